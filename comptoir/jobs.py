@@ -19,10 +19,11 @@ from comptoir.functions.codes import validate_email as email_rule
 from comptoir.functions.dates import parse_iso_date
 from comptoir.functions.money import amount, fee
 from comptoir.functions.text import name_case, trim_spaces
-from comptoir.plans import cleaning, profiling, refresh, reports, star
+from comptoir.operators import sampling
+from comptoir.plans import analytics, cleaning, history, identity, models, profiling, reconciliation, refresh, reports, star
 from comptoir.plans.pipeline import Pipeline
 from comptoir.schemas import CLIENT_COLUMNS, STAGING_CLIENTS, STAGING_TRANSACTIONS
-from comptoir.sources import csv_files, staging
+from comptoir.sources import csv_files, exports, staging
 from comptoir.sources.warehouse import Warehouse
 
 
@@ -355,3 +356,173 @@ def age_bands(spark: SparkSession, source_dir: str, as_of: dt.date = reports.DEF
 def branch_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Branches ranked by total amount and by count."""
     return reports.branch_ranking(_pipeline(spark, source_dir).fact_rows)
+
+
+# --------------------------------------------------------------------------- further analytics
+
+
+def approx_distinct_clients_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and branch name: exact count and estimated distinct clients."""
+    return analytics.approx_distinct_clients_by_branch(_pipeline(spark, source_dir).fact_rows)
+
+
+def approx_daily_distinct_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active clients per day and per month."""
+    return analytics.approx_daily_distinct_clients(_pipeline(spark, source_dir).fact_rows)
+
+
+def approx_amount_quantiles_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the amount per segment."""
+    p = _pipeline(spark, source_dir)
+    return analytics.approx_amount_quantiles_by_segment(p.fact_rows, p.clean_clients)
+
+
+def heavy_hitter_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients holding at least one percent of all fact rows."""
+    return analytics.heavy_hitter_clients(_pipeline(spark, source_dir).fact_rows)
+
+
+def stratified_transaction_sample(
+    spark: SparkSession, source_dir: str, fraction: float = 0.01, minimum: int = 100, seed: int = 42
+) -> DataFrame:
+    """A seeded one-percent sample of fact rows per (channel, type), small strata kept whole."""
+    fact = _pipeline(spark, source_dir).fact_rows.select(
+        "transaction_id", "client_id", "canal", "type_transaction", "montant", "statut"
+    )
+    return sampling.stratified_sample(fact, ["canal", "type_transaction"], "transaction_id", fraction, minimum, seed).select(
+        "transaction_id", "client_id", "canal", "type_transaction", "montant", "statut", "taille_strate"
+    )
+
+
+def client_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean clients linked by a shared e-mail or by surname and phone, grouped transitively."""
+    return identity.client_identity_groups(_pipeline(spark, source_dir).dim_client)
+
+
+def client_spend_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Clients clustered by spend, frequency, channel mix, fees and failures (model saved to the warehouse)."""
+    p = _pipeline(spark, source_dir)
+    path = Warehouse.fresh(spark, "models").path("client_spend_clusters")
+    return models.client_spend_clusters(p.fact_rows, p.clean_clients, k=k, model_path=path)
+
+
+def failure_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure probability of held-out fact rows from a model trained on the others (model and AUC saved)."""
+    p = _pipeline(spark, source_dir)
+    wh = Warehouse.fresh(spark, "models")
+    scores, auc = models.failure_risk_model(p.fact_rows, p.clean_clients, model_path=wh.path("failure_risk_model"))
+    wh.write("failure_risk_metrics", spark.createDataFrame([("auc_roc_holdout", float(auc))], "metrique string, valeur double"))
+    return scores
+
+
+def amount_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unusual each fact row's amount, channel and weekday are for its client."""
+    return models.amount_anomaly_scores(_pipeline(spark, source_dir).fact_rows)
+
+
+def client_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per client with counts, totals, first and last dates, channels and failures."""
+    p = _pipeline(spark, source_dir)
+    return analytics.client_activity_summary(p.fact_rows, p.clean_clients)
+
+
+def monthly_segment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and amounts by year, month and segment with subtotals and a grand total."""
+    p = _pipeline(spark, source_dir)
+    return analytics.monthly_segment_cube(p.fact_rows, p.clean_clients)
+
+
+def branch_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each branch's monthly total against the previous calendar month."""
+    return analytics.branch_monthly_growth(_pipeline(spark, source_dir).fact_rows)
+
+
+def client_rolling_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fact row, the client's count and amount over the 30 days ending that day."""
+    return analytics.client_rolling_30d(_pipeline(spark, source_dir).fact_rows)
+
+
+def inactive_clients(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 12, 31), days: int = 90
+) -> DataFrame:
+    """Clients without transactions in the ``days`` days up to ``as_of``."""
+    p = _pipeline(spark, source_dir)
+    return analytics.inactive_clients(p.fact_rows, p.clean_clients, as_of, days)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohorts of first transactions and the share active in later months."""
+    return analytics.cohort_retention(_pipeline(spark, source_dir).fact_rows)
+
+
+def failure_rate_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures and failure rate per branch and month."""
+    return analytics.failure_rate_by_branch_month(_pipeline(spark, source_dir).fact_rows)
+
+
+def amount_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the total amount held by the largest client and the top one percent."""
+    return analytics.amount_concentration(_pipeline(spark, source_dir).fact_rows)
+
+
+def channel_mix_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel split of each age band, as counts and percentages."""
+    p = _pipeline(spark, source_dir)
+    return analytics.channel_mix_by_age_band(p.fact_rows, p.clean_clients)
+
+
+def fee_revenue_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fee income per year, type and channel."""
+    return analytics.fee_revenue_by_type(_pipeline(spark, source_dir).fact_rows)
+
+
+def daily_calendar_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 731 calendar days with their totals, zeros included."""
+    p = _pipeline(spark, source_dir)
+    return analytics.daily_calendar_totals(p.fact_rows, p.dim_date)
+
+
+def branch_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every registered branch with volume, amount, distinct clients and failure rate."""
+    p = _pipeline(spark, source_dir)
+    return analytics.branch_scorecard(p.fact_rows, exports.branch_registry(spark, source_dir))
+
+
+def branch_registry_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branches named by clean transactions matched to the registry."""
+    p = _pipeline(spark, source_dir)
+    return analytics.branch_registry_conformance(p.clean_transactions, exports.branch_registry(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str, threshold_days: int = 7) -> DataFrame:
+    """Per month of transaction date: late fact rows and delays in days."""
+    return analytics.late_arrivals(_pipeline(spark, source_dir).fact_rows, threshold_days)
+
+
+def client_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of unchanged cleaned details per client number."""
+    return history.client_history(_pipeline(spark, source_dir).staged_clients)
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between segments across successive versions of client details."""
+    return history.segment_migration(history.client_history(_pipeline(spark, source_dir).staged_clients))
+
+
+def transaction_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids received more than once, with their number of distinct versions."""
+    return history.transaction_versions(_pipeline(spark, source_dir).staged_transactions)
+
+
+def file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per transaction file: received, quarantined, rejected, superseded and loaded rows."""
+    p = _pipeline(spark, source_dir)
+    return reconciliation.file_reconciliation(p.flagged_transactions, p.classified_transactions)
+
+
+def reject_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per table and reason with their share of the rows received."""
+    p = _pipeline(spark, source_dir)
+    return reconciliation.reject_reason_summary(
+        p.flagged_clients, p.classified_clients, p.flagged_transactions, p.classified_transactions
+    )

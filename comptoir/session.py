@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. They are recommendations: the jobs stay
@@ -18,8 +20,10 @@ RECOMMENDED_CONF = {
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Jobs that materialize tables or cut lineage write below it, never to a
-    machine-local temporary folder. Raises when the session names none.
+    Jobs that materialize tables or cut lineage write below it. A session in
+    local mode that names no folder gets a fresh scratch folder (there is no
+    other machine to share with); on a cluster a missing setting is an error,
+    never a silent fallback to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -27,6 +31,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
+    if not root and spark.conf.get("spark.master", "").startswith("local"):
+        root = tempfile.mkdtemp(prefix="comptoir-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: pass an explicit warehouse folder "
