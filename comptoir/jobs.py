@@ -20,7 +20,19 @@ from comptoir.functions.dates import parse_iso_date
 from comptoir.functions.money import amount, fee
 from comptoir.functions.text import name_case, trim_spaces
 from comptoir.operators import sampling
-from comptoir.plans import analytics, cleaning, history, identity, models, profiling, reconciliation, refresh, reports, star
+from comptoir.plans import (
+    analytics,
+    cleaning,
+    history,
+    identity,
+    incremental,
+    models,
+    profiling,
+    reconciliation,
+    refresh,
+    reports,
+    star,
+)
 from comptoir.plans.pipeline import Pipeline
 from comptoir.schemas import CLIENT_COLUMNS, STAGING_CLIENTS, STAGING_TRANSACTIONS
 from comptoir.sources import csv_files, exports, staging
@@ -526,3 +538,40 @@ def reject_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.reject_reason_summary(
         p.flagged_clients, p.classified_clients, p.flagged_transactions, p.classified_transactions
     )
+
+
+# --------------------------------------------------------------------------- incremental loads
+
+
+def _incremental_runs(spark: SparkSession, source_dir: str, runs: int = 4) -> incremental.IncrementalLoader:
+    """Load the exports in ``runs`` arrival windows, one run stopped before its commit and redone."""
+    clients = exports.client_export(spark, source_dir)
+    txns = exports.transaction_export(spark, source_dir)
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "incremental"))
+    cutoffs = incremental.arrival_cutoffs(txns, runs)
+    for i, cutoff in enumerate(cutoffs):
+        if i == 1:
+            loader.run(clients, txns, cutoff, commit=False)  # a run that stops before recording its files
+        loader.run(clients, txns, cutoff)
+    loader.run(clients, txns, None)
+    loader.run(clients, txns, None)  # nothing new: a no-op
+    return loader
+
+
+def incremental_transaction_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after loading the exports file by file over several runs (one interrupted and redone)."""
+    return _incremental_runs(spark, source_dir).fact()
+
+
+def client_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client dimension after merging client files run by run, newest version per number winning."""
+    return _incremental_runs(spark, source_dir).clients()
+
+
+def backfill_month(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+    """Rebuild one month of the stored fact from the raw exports, leaving other months untouched."""
+    p = _pipeline(spark, source_dir)
+    wh = Warehouse.fresh(spark)
+    refresh.build_layers(p, wh)
+    incremental.backfill_month(p.classified_transactions, wh, year, month)
+    return incremental.backfill_month(p.classified_transactions, wh, year, month)

@@ -166,14 +166,23 @@ def build_layers(pipeline: Pipeline, wh: Warehouse, validate: bool = True) -> La
     c_date = candidates.write(DIM_DATE, star.dim_date(spark))
     c_client = candidates.write(DIM_CLIENT, star.dim_client(clean_clients))
     c_agence = candidates.write(DIM_AGENCE, star.dim_agence(star.distinct_branches(clean_transactions)))
-    c_fact = candidates.write(FACT_TRANSACTIONS, star.fact_transactions(clean_transactions, c_agence))
+    c_fact = candidates.write(
+        FACT_TRANSACTIONS,
+        star.with_month(star.fact_transactions(clean_transactions, c_agence)),
+        partition_by=star.FACT_PARTITIONS,
+    )
 
     if validate:
         problems = star_problems(c_date, c_client, c_agence, c_fact)
         if problems:
             raise StarValidationError("star not replaced: " + "; ".join(problems))
 
-    published = {name: wh.write(name, candidates.read(name)) for name in STAR_TABLES}
+    published = {
+        name: wh.write(
+            name, candidates.read(name), partition_by=star.FACT_PARTITIONS if name == FACT_TRANSACTIONS else ()
+        )
+        for name in STAR_TABLES
+    }
     return Layers(
         staged_clients=staged_clients,
         staged_transactions=staged_transactions,
@@ -184,7 +193,7 @@ def build_layers(pipeline: Pipeline, wh: Warehouse, validate: bool = True) -> La
         dim_date=published[DIM_DATE],
         dim_client=published[DIM_CLIENT],
         dim_agence=published[DIM_AGENCE],
-        fact=published[FACT_TRANSACTIONS],
+        fact=published[FACT_TRANSACTIONS].drop(*star.FACT_PARTITIONS),
     )
 
 

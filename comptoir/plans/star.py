@@ -101,6 +101,15 @@ def fact_transactions(clean_transactions: DataFrame, agences: DataFrame) -> Data
     )
 
 
+def with_month(fact: DataFrame, start: dt.date = CALENDAR_START) -> DataFrame:
+    """The fact with ``annee`` and ``mois`` of its date key: the columns the stored fact is partitioned by."""
+    day = F.date_add(F.lit(start), F.col("date_id") - 1)
+    return fact.withColumn("annee", F.year(day)).withColumn("mois", F.month(day))
+
+
+FACT_PARTITIONS = ("annee", "mois")
+
+
 def fact_rows(classified_transactions: DataFrame) -> DataFrame:
     """Fact rows with their branch text and date instead of surrogate keys.
 
