@@ -57,6 +57,11 @@ def _raw_struct(columns) -> Column:
     return F.struct(*[F.col(c) for c in columns]).alias("brut")
 
 
+def _raw(column: str) -> Column:
+    """A field of the raw staged row ``brut``."""
+    return F.col(f"brut.{column}")
+
+
 def _version_order(columns) -> list[Column]:
     """Latest recu_le first, then the smallest raw row and file name (code point order, NULLs last)."""
     return latest_first_order("recu_le", [f"brut.{c}" for c in columns] + ["fichier"])
@@ -65,31 +70,44 @@ def _version_order(columns) -> list[Column]:
 # --------------------------------------------------------------------------- clients
 
 
+def _clean_client_values() -> list[Column]:
+    """The nine cleaned client columns (client_id as client_num), computed from the raw row ``brut``."""
+    b = _raw
+    return [
+        name_case(b("nom")).alias("nom"),
+        name_case(b("prenom")).alias("prenom"),
+        parse_iso_date(b("date_naissance")).alias("date_naissance"),
+        standardize_gender(b("genre")).alias("genre"),
+        validate_email(b("email")).alias("email"),
+        trim_spaces(b("telephone")).alias("telephone"),
+        name_case(b("ville")).alias("ville"),
+        trim_spaces(b("segment")).alias("segment"),
+    ]
+
+
+def _keyed_clients(staged_clients: DataFrame) -> DataFrame:
+    return staged_clients.select(
+        _raw_struct(CLIENT_COLUMNS), "fichier", "recu_le", parse_id(F.col("client_id")).alias("client_num")
+    )
+
+
 def normalized_clients(staged_clients: DataFrame) -> DataFrame:
     """Staged client rows with the parsed client number and every column cleaned.
 
-    Columns: brut (the raw row), fichier, recu_le, client_num and the nine
-    cleaned columns (client_id is not repeated; client_num is its value).
+    Columns: brut (the raw row), fichier, recu_le, client_num and the eight
+    cleaned columns after client_id.
     """
-    return staged_clients.select(
-        _raw_struct(CLIENT_COLUMNS),
-        "fichier",
-        "recu_le",
-        parse_id(F.col("client_id")).alias("client_num"),
-        name_case(F.col("nom")).alias("nom"),
-        name_case(F.col("prenom")).alias("prenom"),
-        parse_iso_date(F.col("date_naissance")).alias("date_naissance"),
-        standardize_gender(F.col("genre")).alias("genre"),
-        validate_email(F.col("email")).alias("email"),
-        trim_spaces(F.col("telephone")).alias("telephone"),
-        name_case(F.col("ville")).alias("ville"),
-        trim_spaces(F.col("segment")).alias("segment"),
-    )
+    return _keyed_clients(staged_clients).select("*", *_clean_client_values())
 
 
 def client_versions(staged_clients: DataFrame) -> DataFrame:
-    """Normalized client rows ranked within their client number (rang_version 1 counts)."""
-    return rank_versions(normalized_clients(staged_clients), "client_num", _version_order(CLIENT_COLUMNS))
+    """Normalized client rows ranked within their client number (rang_version 1 counts).
+
+    Only the id is parsed before the shuffle by client number; the cleaning
+    expressions run after it, spread over the shuffle's partitions.
+    """
+    ranked = rank_versions(_keyed_clients(staged_clients), "client_num", _version_order(CLIENT_COLUMNS))
+    return ranked.select("*", *_clean_client_values())
 
 
 def classify_clients(staged_clients: DataFrame) -> DataFrame:
@@ -174,32 +192,36 @@ def client_status(staged_clients: DataFrame, clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- transactions
 
 
-def normalized_transactions(staged_transactions: DataFrame) -> DataFrame:
-    """Staged transaction rows with parsed ids and every column cleaned."""
-    return staged_transactions.select(
-        _raw_struct(TRANSACTION_COLUMNS),
-        "fichier",
-        "recu_le",
-        parse_id(F.col("transaction_id")).alias("tid"),
-        parse_id(F.col("client_id")).alias("cid"),
-        trim_spaces(F.col("nom_agence")).alias("nom_agence"),
-        trim_spaces(F.col("ville_agence")).alias("ville_agence"),
-        trim_spaces(F.col("region_agence")).alias("region_agence"),
-        parse_iso_date(F.col("date_transaction")).alias("date_transaction"),
-        trim_spaces(F.col("type_transaction")).alias("type_transaction"),
-        amount(F.col("montant")).alias("montant"),
-        trim_spaces(F.col("canal")).alias("canal"),
-        trim_spaces(F.col("statut")).alias("statut"),
-        fee(F.col("frais")).alias("frais"),
-        F.col("montant").isNull().alias("montant_absent"),
-    )
+def _clean_transaction_values() -> list[Column]:
+    """Cleaned transaction columns computed from the raw row ``brut``."""
+    b = _raw
+    return [
+        parse_id(b("client_id")).alias("cid"),
+        trim_spaces(b("nom_agence")).alias("nom_agence"),
+        trim_spaces(b("ville_agence")).alias("ville_agence"),
+        trim_spaces(b("region_agence")).alias("region_agence"),
+        parse_iso_date(b("date_transaction")).alias("date_transaction"),
+        trim_spaces(b("type_transaction")).alias("type_transaction"),
+        amount(b("montant")).alias("montant"),
+        trim_spaces(b("canal")).alias("canal"),
+        trim_spaces(b("statut")).alias("statut"),
+        fee(b("frais")).alias("frais"),
+        b("montant").isNull().alias("montant_absent"),
+    ]
 
 
 def transaction_versions(staged_transactions: DataFrame) -> DataFrame:
-    """Normalized transaction rows ranked within their transaction id (rang_version 1 counts)."""
-    return rank_versions(
-        normalized_transactions(staged_transactions), "tid", _version_order(TRANSACTION_COLUMNS)
+    """Staged transaction rows ranked within their transaction id (rang_version 1 counts), then cleaned.
+
+    Only the id is parsed before the shuffle by transaction id, so the shuffle
+    carries raw text once and the cleaning expressions run after it, spread
+    over the shuffle's partitions.
+    """
+    keyed = staged_transactions.select(
+        _raw_struct(TRANSACTION_COLUMNS), "fichier", "recu_le", parse_id(F.col("transaction_id")).alias("tid")
     )
+    ranked = rank_versions(keyed, "tid", _version_order(TRANSACTION_COLUMNS))
+    return ranked.select("*", *_clean_transaction_values())
 
 
 def classify_transactions(staged_transactions: DataFrame, status: DataFrame) -> DataFrame:
