@@ -43,8 +43,8 @@ def test_backfill_replaces_only_its_month(spark, sf_small):
     wh = Warehouse.fresh(spark, "backfill")
     layers = refresh.build_layers(p, wh)
     before = rows(wh.read("fact_transactions").where(~((F.col("annee") == 2024) & (F.col("mois") == 3))), ["transaction_id", "agence_id", "montant"])
+    expected = rows(layers.fact.where((F.col("date_id") >= 61) & (F.col("date_id") <= 91)), FACT_COLUMNS_BUT_BRANCH)
     month = incremental.backfill_month(p.classified_transactions, wh, 2024, 3)
     after = rows(wh.read("fact_transactions").where(~((F.col("annee") == 2024) & (F.col("mois") == 3))), ["transaction_id", "agence_id", "montant"])
     assert before == after
-    expected = layers.fact.where((F.col("date_id") >= 60) & (F.col("date_id") <= 90))
-    assert rows(month, FACT_COLUMNS_BUT_BRANCH) == rows(expected, FACT_COLUMNS_BUT_BRANCH)
+    assert rows(month, FACT_COLUMNS_BUT_BRANCH) == expected
