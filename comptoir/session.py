@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. They are recommendations: the jobs stay
@@ -18,35 +16,22 @@ RECOMMENDED_CONF = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The folder that all executors and the Spark driver share, for written tables and checkpoints.
 
-    Jobs that materialize tables or cut lineage write below it. A session in
-    local mode that names no folder gets a fresh scratch folder (there is no
-    other machine to share with); on a cluster a missing setting is an error,
-    never a silent fallback to a machine-local folder.
+    It is the one named by ``spark.checkpoint.dir`` (or given to
+    ``SparkContext.setCheckpointDir``). A session that names none keeps its
+    tables below ``spark.sql.warehouse.dir``, which is shared as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
-    if not root and spark.conf.get("spark.master", "").startswith("local"):
-        root = tempfile.mkdtemp(prefix="comptoir-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: pass an explicit warehouse folder "
-            "or configure a shared checkpoint folder for the cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the shared folder named by the session."""
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        return
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")

@@ -57,3 +57,12 @@ class Warehouse:
             return True
         except Exception:
             return False
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage, so a lost executor never repeats the work before this
+    point, and gives Spark the true size of the rows for its join choices.
+    """
+    return Warehouse.fresh(df.sparkSession, label).write("rows", df)

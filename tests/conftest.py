@@ -22,11 +22,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    # Tests run in local mode: a session of their own gets a scratch folder as its shared one.
+    if SparkSession.getActiveSession() is None:
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="comptoir-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run in local mode: give the session a scratch shared folder only if none is set.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="comptoir-tests-"))
     yield session
 
 
