@@ -15,15 +15,21 @@ set. To connect a large group of near copies without comparing all its pairs,
 every set is first compared with the smallest set of each entry; then only
 pairs that share an entry and are still in different components are compared.
 What remains apart has no link, so the components are exact.
+
+Most sets that share an entry share little else. Each set therefore has a
+profile, its number of tokens in each of 128 hash classes. The smaller count of
+each class bounds what two sets can have in common, and only pairs within reach
+of the threshold have their texts read for the exact comparison.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.blocks import bucket_count, deal, gathered
@@ -35,6 +41,9 @@ from comptoir.sources.warehouse import stored
 # of tokens depends on them, never the result; each range costs one broadcast bit.
 _RANGE_BITS = 22
 _SEGMENT_BITS = 16
+_PROFILE = 128
+# Up to so many document ids (16 MB) are sent to all tasks to pick documents; more are joined by a shuffle.
+_BROADCAST_IDS = 1_000_000
 # Index entries that a task gathers before it deals them to buckets.
 _FLUSH = 2_000_000
 
@@ -86,7 +95,7 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.
     return np.concatenate(entries)
 
 
-_MEASURED = "doc_id long, n_shingles long, set_id long, segment int, counts binary"
+_MEASURED = "doc_id long, n_shingles long, set_id long, profile array<short>, segment int, counts binary"
 
 
 def _measure(words: int):
@@ -95,26 +104,29 @@ def _measure(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _RANGE_BITS, np.int64)
         for batch in batches:
-            sizes, identities = [], []
+            sizes, identities, profiles = [], [], []
             for text in byte_texts(batch.column(1)):
                 tokens = token_set(text, words)
                 np.add.at(counts, (tokens >> np.uint64(64 - _RANGE_BITS)).astype(np.int64), 1)
                 sizes.append(len(tokens))
                 identities.append(set_identity(tokens) if len(tokens) else None)
-            yield _measured_rows(batch.column(0), sizes, identities)
+                held = np.bincount((tokens % np.uint64(_PROFILE)).astype(np.int64), minlength=_PROFILE)
+                profiles.append(np.minimum(held, np.iinfo(np.int16).max).astype(np.int16))
+            yield _measured_rows(batch.column(0), sizes, identities, profiles)
         parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << _SEGMENT_BITS)
         none = [None] * len(parts)
-        yield _measured_rows(none, none, none, list(range(len(parts))), [x.tobytes() for x in parts])
+        yield _measured_rows(none, none, none, none, list(range(len(parts))), [x.tobytes() for x in parts])
 
     return run
 
 
-def _measured_rows(ids, sizes, identities, segments=None, counts=None) -> pa.RecordBatch:
+def _measured_rows(ids, sizes, identities, profiles, segments=None, counts=None) -> pa.RecordBatch:
     none = [None] * len(sizes)
     columns = {
         "doc_id": pa.array(ids, pa.int64()),
         "n_shingles": pa.array(sizes, pa.int64()),
         "set_id": pa.array(identities, pa.int64()),
+        "profile": pa.array(profiles, pa.list_(pa.int16())),
         "segment": pa.array(segments or none, pa.int32()),
         "counts": pa.array(counts or none, pa.binary()),
     }
@@ -235,24 +247,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "shared-entries",
     )
 
-    sets = shared.select("set_id").distinct()
-    smallest = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    chosen = stored(smallest.join(sets, "set_id", "left_semi"), "candidates").select(F.col("doc_id").alias("chosen_id"))
-    tokens = stored(
-        texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
-        .select("text")
-        .mapInArrow(_token_rows(words), "set_id long, tokens array<long>"),
-        "tokens",
+    sets = stored(
+        measured.where("set_id IS NOT NULL")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("profile").alias("profile")),
+        "distinct-sets",
     )
+    compare = partial(_similar, sets=sets, texts=texts, words=words, percent=percent)
 
     to_hubs = shared.where("set_id != hub_id").select("set_id", "size", F.col("hub_id").alias("other_id"), F.col("hub_size").alias("other_size"))
-    links = _similar(to_hubs, tokens, percent)
+    links = compare(to_hubs)
     labels = component_labels(links, "set_id", "other_id")
     apart = _pairs_apart(shared, labels)
-    links = links.unionByName(_similar(apart, tokens, percent))
+    links = links.unionByName(compare(apart))
     labels = component_labels(links, "set_id", "other_id").withColumnRenamed("node", "set_id")
 
-    groups = smallest.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    groups = sets.drop("profile").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     firsts = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_sets = stored(groups.join(firsts, "component").select("set_id", "component_id"), "groups")
     return rows.join(of_sets, "set_id", "left").select(
@@ -260,19 +270,53 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
-def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``set_id``, ``other_id``) that the exact comparison confirms."""
     close = (F.col("size") * 100 >= F.col("other_size") * percent) & (F.col("other_size") * 100 >= F.col("size") * percent)
-    pairs = stored(pairs.where(close).select("set_id", "other_id").distinct(), "pairs")
-    other = tokens.select(F.col("set_id").alias("other_id"), F.col("tokens").alias("other_tokens"))
+    pairs = stored(pairs.where(close).distinct(), "pairs")
+    profiles = sets.select("set_id", "profile")
+    at_most = F.aggregate(
+        F.zip_with("profile", "other_profile", lambda a, b: F.least(a, b).cast("long")),
+        F.lit(0).cast("long"),
+        lambda total, x: total + x,
+    )
+    pairs = stored(
+        pairs.join(profiles, "set_id")
+        .join(_as_other(profiles), "other_id")
+        .where(F.expr("exists(profile, x -> x = 32767)") | (_share(at_most, F.col("size"), F.col("other_size"), percent)))
+        .select("set_id", "other_id"),
+        "close-pairs",
+    )
+
+    wanted = pairs.select("set_id").union(pairs.select("other_id")).distinct()
+    ids = stored(sets.join(wanted, "set_id", "left_semi").select(F.col("doc_id").alias("wanted_id")), "wanted")
+    if ids.count() <= _BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    tokens = stored(
+        texts.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+        .select("text")
+        .mapInArrow(_token_rows(words), "set_id long, tokens array<long>"),
+        "tokens",
+    )
     common = F.size(F.array_intersect("tokens", "other_tokens"))
-    united = F.size("tokens") + F.size("other_tokens") - common
     return stored(
-        pairs.join(tokens, "set_id").join(other, "other_id").where(100 * common >= percent * united).select("set_id", "other_id"),
+        pairs.join(tokens, "set_id")
+        .join(_as_other(tokens), "other_id")
+        .where(_share(common, F.size("tokens"), F.size("other_tokens"), percent))
+        .select("set_id", "other_id"),
         "links",
     )
 
 
+def _share(common: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether ``common`` tokens are the wanted share of the tokens of two sets together."""
+    return 100 * common >= percent * (size + other_size - common)
+
+
+def _as_other(table: DataFrame) -> DataFrame:
+    return table.toDF(*(f"other_{c.removeprefix('set_')}" for c in table.columns))
+
+
 def _pairs_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """All pairs of sets that share an entry and are in different components so far."""
     labels = labels.withColumnRenamed("node", "set_id")
