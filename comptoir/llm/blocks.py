@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BUCKETS_PER_PARTITION = 4
+# Up to so many keys (16 MB) are sent to all tasks to pick rows; more are joined by a shuffle.
+_BROADCAST_KEYS = 1_000_000
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -21,7 +24,7 @@ def bucket_count(spark: SparkSession) -> int:
     return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal(buckets: np.ndarray, count: int, **columns: np.ndarray) -> pa.RecordBatch:
+def deal(buckets: np.ndarray, count: int, /, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with ``bucket`` and, for each column, the array of its values there."""
     order = np.argsort(buckets.astype(np.int32), kind="stable")
     ends = np.cumsum(np.bincount(buckets.astype(np.int64), minlength=count))
@@ -33,3 +36,11 @@ def deal(buckets: np.ndarray, count: int, **columns: np.ndarray) -> pa.RecordBat
 def gathered(table: pa.Table, column: str) -> np.ndarray:
     """All values of a block column of one bucket, in the order of its rows."""
     return np.concatenate([np.asarray(x.flatten()) for x in table[column].chunks] or [np.empty(0, np.int64)])
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose key is among ``keys`` (a written table of one column), or with ``left_anti`` the others.
+
+    A list of proven size goes to the rows, so that long texts needn't be shuffled.
+    """
+    return rows.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, keys.columns, how)

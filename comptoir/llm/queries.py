@@ -8,14 +8,76 @@ source), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from comptoir.llm import similarity
+from comptoir.llm import contamination, extraction, language, licenses, markov, mixture, neighbours, passages, similarity, urls
+
+URL_RULES = [
+    ("org/", urls.ALLOW),
+    ("example.org/es/", urls.BLOCK),
+    ("example.org/en/1", urls.ALLOW),
+    ("com/fr/", urls.ALLOW),
+    ("com/de/", urls.BLOCK),
+]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    away = language.held_out(F.col("doc_id"))
+    known = language.learn(documents.where(~away))
+    found = language.identify(documents.select("doc_id", away.alias("held_out"), "text"), known)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_articles(_table(spark, source_dir, "pages"))
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with its place and similarity."""
+    return contamination.find_benchmark_items(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every paragraph that may be a licence notice, with its licence family."""
+    return licenses.find_licences(_table(spark, source_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its shingle count and the smallest document id among those it is linked to."""
     return similarity.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents repeated or dropped so that large sources weigh less, in random order."""
+    documents = _table(spark, source_dir, "documents")
+    return mixture.mix_sources(documents, mixture.tempered_weights(documents))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that says so."""
+    return urls.judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest_vectors(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words, how many lie in passages that occur earlier, and a digest of the rest."""
+    shortened = passages.remove_repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of every document, learnt from six sevenths of them."""
+    documents = _table(spark, source_dir, "documents")
+    return markov.score_texts(documents, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.blocks import bucket_count, deal, gathered
+from comptoir.llm.blocks import bucket_count, deal, gathered, with_keys
 from comptoir.llm.hashing import byte_texts, lower_ascii, mix, shingle_hashes, signed, word_hashes
 from comptoir.operators.components import component_labels
 from comptoir.sources.warehouse import stored
@@ -42,8 +42,6 @@ from comptoir.sources.warehouse import stored
 _RANGE_BITS = 22
 _SEGMENT_BITS = 16
 _PROFILE = 128
-# Up to so many document ids (16 MB) are sent to all tasks to pick documents; more are joined by a shuffle.
-_BROADCAST_IDS = 1_000_000
 # Index entries that a task gathers before it deals them to buckets.
 _FLUSH = 2_000_000
 
@@ -270,6 +268,27 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with only one row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows without words belong to no group and all stay.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
+    groups = stored(groups.groupBy("doc_id").agg(F.first("component_id").alias("component"), F.count("*").alias("n")), "rows")
+    ids = documents.select(key.alias("doc_id"), F.col("doc_id").cast("long").alias("id")).distinct()
+    placed = stored(groups.withColumnRenamed("doc_id", "_key").join(ids.withColumnRenamed("doc_id", "_key"), "_key"), "placed")
+    first = placed.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "_key")).alias("kept"))
+    others = stored(placed.join(first, "component").where((F.col("_key") != F.col("kept._key")) | (F.col("n") > 1)), "others")
+    rows = documents.withColumn("_key", key)
+    repeated = stored(others.where(F.col("_key") == F.col("kept._key")).select("_key"), "repeated")
+    return (
+        with_keys(rows, others.select("_key"), "left_anti")
+        .unionByName(with_keys(rows, repeated).dropDuplicates(["_key"]))
+        .select(documents.columns)
+    )
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``set_id``, ``other_id``) that the exact comparison confirms."""
     close = (F.col("size") * 100 >= F.col("other_size") * percent) & (F.col("other_size") * 100 >= F.col("size") * percent)
@@ -289,11 +308,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
     )
 
     wanted = pairs.select("set_id").union(pairs.select("other_id")).distinct()
-    ids = stored(sets.join(wanted, "set_id", "left_semi").select(F.col("doc_id").alias("wanted_id")), "wanted")
-    if ids.count() <= _BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    # The key stands for a NULL id as well.
+    key = F.xxhash64("doc_id").alias("key")
+    keys = stored(sets.join(wanted, "set_id", "left_semi").select(key).distinct(), "wanted")
     tokens = stored(
-        texts.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+        with_keys(texts.select(key, "text"), keys)
         .select("text")
         .mapInArrow(_token_rows(words), "set_id long, tokens array<long>"),
         "tokens",
