@@ -174,33 +174,68 @@ def _contexts(window: int, shards: int):
     return run
 
 
-def later_occurrences(contexts: list[tuple[int, int, int, np.ndarray]], window: int) -> list[tuple[int, int]]:
-    """``(row, start)`` of each window that another context holds at an earlier place.
-
-    A context is ``(doc_id, row, start, words)``. An automaton of the windows
-    that recur finds all their occurrences.
+def later_occurrences(
+    doc_ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and starts of the windows that another context holds at an earlier place.
+
+    ``words`` has all contexts one after the other; each has a document id, a row
+    key, the place of its first word in the row, and its length. An automaton of
+    the windows that recur finds all their occurrences.
     """
-    hashes = [ngram_hashes(words.astype(np.uint64), window) for *_, words in contexts]
-    values, first, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    first = np.cumsum(lengths) - lengths
+    hashes = ngram_hashes(words.astype(np.uint64), window)
+    whole = np.flatnonzero(owner[: len(hashes)] == owner[window - 1 :])
+    _, place, group, counts = np.unique(hashes[whole], return_index=True, return_inverse=True, return_counts=True)
     if not (counts > 1).any():
-        return []
-    ends = np.cumsum([len(x) for x in hashes])
-    streams = [tuple(words.tolist()) for *_, words in contexts]
+        return rows[:0], starts[:0]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for number, place in enumerate(first[counts > 1].tolist()):
-        k = int(np.searchsorted(ends, place, "right"))
-        at = place - int(ends[k]) + len(hashes[k])
-        automaton.add_word(streams[k][at : at + window], number)
+    stream = words.tolist()
+    for number, at in enumerate(whole[place[counts > 1]].tolist()):
+        automaton.add_word(tuple(stream[at : at + window]), number)
     automaton.make_automaton()
-    earliest: dict[int, tuple[int, int]] = {}
-    found = []
-    for (doc_id, row, start, _), stream in zip(contexts, streams, strict=True):
-        for end, number in automaton.iter(stream):
-            place = (doc_id, start + end - window + 1)
-            found.append((number, place, row))
-            if place < earliest.setdefault(number, place):
-                earliest[number] = place
-    return [(row, place[1]) for number, place, row in found if place > earliest[number]]
+    # Only contexts that hold a recurring window are streamed.
+    streamed = np.unique(owner[whole[counts[group] > 1]])
+    found = [
+        (number, begin + end - window + 1)
+        for begin, length in zip(first[streamed].tolist(), lengths[streamed].tolist(), strict=True)
+        for end, number in automaton.iter(tuple(stream[begin : begin + length]))
+    ]
+    number, at = np.array(found, np.int64).T
+    context = owner[at]
+    start, doc_id = starts[context] + at - first[context], doc_ids[context]
+    order = np.lexsort((start, doc_id, number))
+    number, start, doc_id, row = number[order], start[order], doc_id[order], rows[context][order]
+    new = np.append(True, number[1:] != number[:-1])
+    earliest = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    later = (doc_id != doc_id[earliest]) | (start != start[earliest])
+    return row[later], start[later]
+
+
+def _locate(window: int):
+    """Of one shard, the windows by row that occur earlier, with those that were settled before."""
+
+    def run(table: pa.Table) -> pa.Table:
+        settled = table.filter(pc.is_valid(table["settled"]))
+        found_rows = [np.repeat(settled["row"].to_numpy(), pc.list_value_length(settled["settled"]).to_numpy())]
+        found_starts = [gathered(settled, "settled")]
+        contexts = table.filter(pc.is_valid(table["words"])).sort_by("phrase")
+        phrase, *columns = (contexts[c].to_numpy() for c in ("phrase", "doc_id", "row", "start"))
+        lengths = pc.list_value_length(contexts["words"]).to_numpy().astype(np.int64)
+        words, ends = gathered(contexts, "words"), np.cumsum(lengths)
+        # Contexts of one phrase stay together; each automaton gets a bounded number of words beyond that.
+        new = np.append(True, phrase[1:] != phrase[:-1])[: len(phrase)]
+        cuts = np.flatnonzero(new & (np.diff((ends - lengths)[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] // _AUTOMATON_WORDS, prepend=0) > 0))
+        for part in np.split(np.arange(len(phrase)), cuts):
+            if len(part) > 1:
+                own = slice(part[0], part[-1] + 1)
+                row, start = later_occurrences(*(c[own] for c in columns), lengths[own], words[ends[part[0]] - lengths[part[0]] : ends[part[-1]]], window)
+                found_rows.append(row)
+                found_starts.append(start)
+        return _by_row(np.concatenate(found_rows).astype(np.int64), np.concatenate(found_starts).astype(np.int64))
+
+    return run
 
 
 def _locate(window: int):
