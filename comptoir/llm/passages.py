@@ -84,24 +84,33 @@ def _phrase_blocks(window: int, buckets: int):
         recurs = np.bincount(run, again) > 0
         known = recurs[run]
         first = ~same
-        a = deal(phrase[first] % np.uint64(buckets), buckets, phrase=signed(phrase[first]), row=row[first], place=place[first])
-        b = deal(row[known].view(np.uint64) % np.uint64(buckets), buckets, known_row=row[known], known_place=place[known])
-        return pa.RecordBatch.from_arrays([*a.columns, *b.columns[1:]], names=[*a.schema.names, *b.schema.names[1:]])
+        at = np.concatenate([phrase[first], row[known].view(np.uint64)]) % np.uint64(buckets)
+        return deal(
+            at,
+            buckets,
+            phrase=signed(np.concatenate([phrase[first], phrase[known]])),
+            row=np.concatenate([row[first], row[known]]),
+            place=np.concatenate([place[first], place[known]]),
+            known=np.repeat([False, True], [first.sum(), known.sum()]),
+        )
 
     return run
 
 
 def _recurring_places(table: pa.Table) -> pa.Table:
     """Of one bucket, the places by row whose phrase occurs in another place."""
-    phrase, row, place = (gathered(table, c) for c in ("phrase", "row", "place"))
+    phrase, row, place, known = (gathered(table, c) for c in ("phrase", "row", "place", "known"))
+    known = known.astype(bool)
+    known_row, known_place = row[known], place[known]
+    phrase, row, place = phrase[~known], row[~known], place[~known]
     order = np.lexsort((place, row, phrase))
     phrase, row, place = phrase[order], row[order], place[order]
     new = np.append(True, (phrase[1:] != phrase[:-1]) | (row[1:] != row[:-1]) | (place[1:] != place[:-1]))[: len(phrase)]
     phrase, row, place = phrase[new], row[new], place[new]
     run = np.cumsum(np.append(True, phrase[1:] != phrase[:-1])[: len(phrase)]) - 1
     recurs = np.bincount(run)[run] > 1 if len(run) else np.empty(0, bool)
-    row = np.concatenate([row[recurs], gathered(table, "known_row")]).astype(np.int64)
-    place = np.concatenate([place[recurs], gathered(table, "known_place")]).astype(np.int32)
+    row = np.concatenate([row[recurs], known_row]).astype(np.int64)
+    place = np.concatenate([place[recurs], known_place]).astype(np.int32)
     return _by_row(row, place)
 
 
@@ -238,30 +247,6 @@ def _locate(window: int):
     return run
 
 
-def _locate(window: int):
-    """Of one shard, the windows by row that occur earlier, with those that were settled before."""
-
-    def run(table: pa.Table) -> pa.Table:
-        settled = table.filter(pc.is_valid(table["settled"]))
-        found = [(int(r), int(x)) for r, x in zip(np.repeat(settled["row"].to_numpy(), pc.list_value_length(settled["settled"]).to_numpy()), gathered(settled, "settled"), strict=True)]
-        open_rows = table.filter(pc.is_valid(table["words"])).sort_by("phrase")
-        contexts, held, phrase = [], 0, None
-        for batch in open_rows.to_batches():
-            for own, doc_id, row, start, words in zip(*(batch.column(c).to_pylist() for c in ("phrase", "doc_id", "row", "start")), batch.column("words"), strict=True):
-                if held > _AUTOMATON_WORDS and own != phrase:
-                    found += later_occurrences(contexts, window)
-                    contexts, held = [], 0
-                phrase = own
-                contexts.append((doc_id, row, start, np.asarray(words.values)))
-                held += len(contexts[-1][3])
-        if contexts:
-            found += later_occurrences(contexts, window)
-        row, start = np.array(found, np.int64).reshape(-1, 2).T
-        return _by_row(row, start)
-
-    return run
-
-
 def _cut(window: int):
     """Cut the words that the given windows cover out of each text; count all words and those cut."""
 
@@ -314,7 +299,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
 
     blocks = texts.select("row", "text").mapInArrow(
         _phrase_blocks(window, shards),
-        "bucket int, phrase array<long>, row array<long>, place array<int>, known_row array<long>, known_place array<int>",
+        "bucket int, phrase array<long>, row array<long>, place array<int>, known array<boolean>",
     )
     places = blocks.groupBy("bucket").applyInArrow(_recurring_places, "row long, places array<int>")
     places = stored(places.groupBy("row").agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("places")), "recurring-phrases")
