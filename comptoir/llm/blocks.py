@@ -25,17 +25,18 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def deal(buckets: np.ndarray, count: int, /, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with ``bucket`` and, for each column, the array of its values there."""
+    """One row per bucket that gets a value, with ``bucket`` and, for each column, the array of its values there."""
     order = np.argsort(buckets.astype(np.int32), kind="stable")
-    ends = np.cumsum(np.bincount(buckets.astype(np.int64), minlength=count))
-    offsets = pa.array(np.concatenate(([0], ends)).astype(np.int32))
+    held = np.bincount(buckets.astype(np.int64), minlength=count)
+    used = np.flatnonzero(held)
+    offsets = pa.array(np.concatenate(([0], np.cumsum(held[used]))).astype(np.int32))
     arrays = {k: pa.ListArray.from_arrays(offsets, pa.array(v[order])) for k, v in columns.items()}
-    return pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(count, dtype=np.int32)), **arrays})
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(used.astype(np.int32)), **arrays})
 
 
 def gathered(table: pa.Table, column: str) -> np.ndarray:
     """All values of a block column of one bucket, in the order of its rows."""
-    return np.concatenate([np.asarray(x.flatten()) for x in table[column].chunks] or [np.empty(0, np.int64)])
+    return np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in table[column].chunks] or [np.empty(0, np.int64)])
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:

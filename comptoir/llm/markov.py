@@ -33,6 +33,8 @@ COMMON_SHARE = 2e-7
 STRETCH = 64
 _END = np.array([0x5851F42D4C957F2D], np.uint64)
 _TOGETHER = 16_384
+# Texts whose sums over rare words are gathered in one group.
+_TEXTS_TOGETHER = 10_000
 
 
 def text_tokens(text: bytes | None) -> np.ndarray:
@@ -266,8 +268,8 @@ def _rare_blocks(known: Counts, buckets: int):
     return run
 
 
-def _look_up(buckets: int):
-    """Give the rare tokens of one bucket their counts, and add up the logarithms by text."""
+def _look_up(parts: int):
+    """Give the rare tokens of one bucket their counts, and add up the logarithms by text, in ``parts`` blocks of texts."""
 
     def run(rare: pa.Table, counted: pa.Table) -> pa.Table:
         tokens, keys, times = (gathered(rare, c).astype(np.int64) for c in ("token", "key", "times"))
@@ -281,16 +283,16 @@ def _look_up(buckets: int):
         if len(known):
             at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
             found = np.where(known[at] == tokens, counts[at], 0)
-        return _by_key(keys, times * (found > 0), times * np.log10(found + 1.0), buckets)
+        return _by_key(keys, times * (found > 0), times * np.log10(found + 1.0), parts)
 
     return run
 
 
-def _by_key(keys: np.ndarray, known: np.ndarray, logs: np.ndarray, buckets: int) -> pa.Table:
+def _by_key(keys: np.ndarray, known: np.ndarray, logs: np.ndarray, parts: int) -> pa.Table:
     texts, at = np.unique(keys, return_inverse=True)
     known, logs = (np.bincount(at, x, len(texts)).astype(float) for x in (known, logs))
-    part = texts.view(np.uint64) % np.uint64(buckets)
-    return pa.Table.from_batches([deal(part, buckets, key=texts, known=known, logs=logs)])
+    part = texts.view(np.uint64) % np.uint64(parts)
+    return pa.Table.from_batches([deal(part, parts, key=texts, known=known, logs=logs)])
 
 
 def _sum_by_key(table: pa.Table) -> pa.Table:
@@ -366,12 +368,13 @@ def score_texts(documents: DataFrame, held_out: Column, states: int = 4, rounds:
     rows = stored(training.mapInArrow(_class_rows(known), "classes array<short>"), "class-sequences")
     model = _train(rows, class_totals, states, rounds)
 
+    parts = max(1, texts.count() // _TEXTS_TOGETHER)
     rare = (
         texts.select("key", "text")
         .mapInArrow(_rare_blocks(known, buckets), "bucket int, token array<long>, key array<long>, times array<int>")
         .groupBy("bucket")
         .cogroup(counted.groupBy("bucket"))
-        .applyInArrow(_look_up(buckets), "bucket int, key array<long>, known array<double>, logs array<double>")
+        .applyInArrow(_look_up(parts), "bucket int, key array<long>, known array<double>, logs array<double>")
         .groupBy("bucket")
         .applyInArrow(_sum_by_key, "key long, rare_known long, rare_logs double")
     )
