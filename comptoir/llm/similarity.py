@@ -39,7 +39,7 @@ from comptoir.sources.warehouse import stored
 
 # Token counts are kept for this many hash ranges, in segments. Only the order
 # of tokens depends on them, never the result; each range costs one broadcast bit.
-_RANGE_BITS = 22
+_RANGE_BITS = 24
 _SEGMENT_BITS = 16
 _PROFILE = 128
 # Index entries that a task gathers before it deals them to buckets.
@@ -138,7 +138,7 @@ def _frequent_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             part = np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
             totals[segment] = totals.get(segment, 0) + part
-    marks = [np.packbits(x > 2 * x.mean() + 30).tobytes() for x in totals.values()]
+    marks = [np.packbits(x > x.mean() + 5 * np.sqrt(x.mean()) + 8).tobytes() for x in totals.values()]
     yield pa.RecordBatch.from_pydict({"segment": pa.array(list(totals), pa.int32()), "marks": pa.array(marks, pa.binary())})
 
 
