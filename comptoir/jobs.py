@@ -43,9 +43,14 @@ def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline.from_folder(spark, source_dir)
 
 
-def _layers(spark: SparkSession, source_dir: str) -> refresh.Layers:
+def _clients(spark: SparkSession, source_dir: str) -> Pipeline:
+    """The steps that need the client export alone."""
+    return Pipeline(spark, exports.client_export(spark, source_dir), None)
+
+
+def _layers(spark: SparkSession, source_dir: str, validate: bool = True) -> refresh.Layers:
     """Run the full refresh into a fresh warehouse and return its tables."""
-    return refresh.build_layers(_pipeline(spark, source_dir), Warehouse.fresh(spark))
+    return refresh.build_layers(_pipeline(spark, source_dir), Warehouse.fresh(spark), validate)
 
 
 # --------------------------------------------------------------------------- staging and profiling
@@ -157,14 +162,13 @@ def dedup_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed, cleaned, deduplicated clients (written as staging_clients_clean)."""
-    return _layers(spark, source_dir).clean_clients
+    """Typed, cleaned, deduplicated clients."""
+    return _clients(spark, source_dir).clean_clients
 
 
 def rejected_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every staged client row that is not a clean client, with its first reason (written as quarantine)."""
-    layers = _layers(spark, source_dir)
-    return cleaning.rejected_clients(layers.classified_clients)
+    """Every staged client row that is not a clean client, with its first reason."""
+    return cleaning.rejected_clients(_clients(spark, source_dir).classified_clients)
 
 
 def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,8 +218,8 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The client dimension, written with the star."""
-    return _layers(spark, source_dir).dim_client
+    """The client dimension."""
+    return _clients(spark, source_dir).dim_client
 
 
 def distinct_branches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,7 +289,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key values held by more than one row, in staging and in every star table."""
-    layers = _layers(spark, source_dir)
+    layers = _layers(spark, source_dir, validate=False)
     return refresh.key_checks(
         layers.dim_date, layers.dim_client, layers.dim_agence, layers.fact, layers.staged_clients, layers.staged_transactions
     )
@@ -293,13 +297,13 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose client, branch or date key has no dimension row."""
-    layers = _layers(spark, source_dir)
+    layers = _layers(spark, source_dir, validate=False)
     return refresh.foreign_key_checks(layers.fact, layers.dim_client, layers.dim_agence, layers.dim_date)
 
 
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """NOT NULL and width violations; client rules apply to the cleaned rows before any is dropped."""
-    layers = _layers(spark, source_dir)
+    layers = _layers(spark, source_dir, validate=False)
     client_rows = layers.classified_clients.where(
         F.col("client_num").isNotNull() & (F.col("rang_version") == 1)
     ).select(*CLIENT_COLUMNS[1:])
@@ -308,9 +312,8 @@ def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the client dimension as CSV with a header and return the files read back as text."""
-    layers = _layers(spark, source_dir)
     path = Warehouse.fresh(spark, "csv").path("dim_client_csv")
-    csv_files.write_csv(layers.dim_client, path, CLIENT_COLUMNS)
+    csv_files.write_csv(_clients(spark, source_dir).dim_client, path, CLIENT_COLUMNS)
     return csv_files.read_csv_text(spark, path, CLIENT_COLUMNS, multiline=True)
 
 

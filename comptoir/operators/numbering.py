@@ -45,6 +45,6 @@ def number_rows(
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         ranged.join(F.broadcast(offsets.select("_part", "_before", "_base")), "_part")
-        .withColumn(id_col, (start_col + F.col("_before") + F.col("_pos") - F.col("_base")).cast("int"))
+        .withColumn(id_col, (start_col + F.col("_before") + F.col("_pos") - F.col("_base")).cast("bigint"))
         .drop("_part", "_pos", "_before", "_base")
     )

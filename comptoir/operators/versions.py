@@ -16,10 +16,12 @@ def latest_first_order(received_at: str, tie_columns: Sequence[str]) -> list[Col
 def rank_versions(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rang_version") -> DataFrame:
     """Number the rows of each ``key`` by ``order`` (1 is the version that counts).
 
-    Rows whose key is NULL get no rank. Groups are versions of one record, so
-    they stay small; Spark limits each group map-side when only rank 1 is kept.
+    Rows whose key is NULL get no rank, and are spread by their content so that
+    many of them don't form one group. Other groups are versions of one record
+    and stay small; Spark limits each group map-side when only rank 1 is kept.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns))
+    w = Window.partitionBy(key, spread).orderBy(*order)
     return df.withColumn(rank_col, F.when(F.col(key).isNotNull(), F.row_number().over(w)))
 
 

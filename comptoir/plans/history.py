@@ -32,14 +32,10 @@ def client_history(staged_clients: DataFrame) -> DataFrame:
     )
     snapshots = rows.withColumn("_t", F.row_number().over(tie)).where(F.col("_t") == 1)
     by_time = Window.partitionBy("client_num").orderBy("recu_le")
-    same = F.lit(True)
+    same = F.row_number().over(by_time) > 1
     for c in DETAIL_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(by_time))
-    starts = snapshots.withColumn("_new", F.when(same, 0).otherwise(1))
-    numbered = starts.withColumn(
-        "_version", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    versions = numbered.where(F.col("_new") == 1).select(
+    versions = snapshots.withColumn("_same", same).where(~F.col("_same")).select(
         F.col("client_num").alias("client_id"), *DETAIL_COLUMNS, F.col("recu_le").alias("valid_from")
     )
     nxt = Window.partitionBy("client_id").orderBy("valid_from")

@@ -49,7 +49,8 @@ def reject_reason_summary(
     def one(table: str, flagged: DataFrame, classified: DataFrame) -> DataFrame:
         received = flagged.agg(F.count("*").alias("_recues"))
         too_long = flagged.where(F.col(OFFENDING_COLUMN).isNotNull()).select(F.lit("too_long").alias("motif"))
-        reasons = classified.where(F.col("motif").isNotNull()).select("motif").unionByName(too_long)
+        # ``too_long`` counts what staging rejected, not values that only cleaning finds too long.
+        reasons = classified.where(F.col("motif") != "too_long").select("motif").unionByName(too_long)
         counts = reasons.groupBy("motif").agg(F.count("*").alias("nb_lignes"))
         total = received.first()["_recues"]
         return counts.select(

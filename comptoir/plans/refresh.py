@@ -124,8 +124,9 @@ def column_checks(client_rows: DataFrame, dim_agence: DataFrame, fact: DataFrame
 def star_problems(dim_date: DataFrame, dim_client: DataFrame, dim_agence: DataFrame, fact: DataFrame) -> list[str]:
     """Human-readable list of every rule the star breaks (empty when it is sound)."""
     problems = []
-    for r in key_checks(dim_date, dim_client, dim_agence, fact).limit(20).collect():
-        problems.append(f"{r.table_name}.{r.column_name} value {r.value} held by {r.nb} rows")
+    repeated = key_checks(dim_date, dim_client, dim_agence, fact).groupBy("table_name", "column_name")
+    for r in repeated.agg(F.count("*").alias("nb_values"), F.sum("nb").alias("nb_rows")).collect():
+        problems.append(f"{r.table_name}.{r.column_name}: {r.nb_values} values held by {r.nb_rows} rows")
     for r in foreign_key_checks(fact, dim_client, dim_agence, dim_date).collect():
         if r.nb_violations:
             problems.append(f"{r.constraint_name}: {r.nb_violations} fact rows")

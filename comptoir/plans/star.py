@@ -13,9 +13,6 @@ from comptoir.schemas import CALENDAR_END, CALENDAR_START, CLIENT_COLUMNS
 
 BRANCH_KEY = ("nom_agence", "ville", "region")
 
-# A dimension is broadcast to the fact only below this many rows (checked by counting).
-BROADCAST_MAX_ROWS = 200_000
-
 
 def date_id(date_col, start: dt.date = CALENDAR_START):
     """Surrogate key of a calendar day: 1 on the first day, then one per day."""
@@ -55,12 +52,7 @@ def distinct_branches(clean_transactions: DataFrame) -> DataFrame:
 def dim_agence(branches: DataFrame, start: int = 1) -> DataFrame:
     """Branches numbered from ``start`` in (name, town, region) code point order."""
     numbered = number_rows(branches, [F.col(c).asc() for c in BRANCH_KEY], "agence_id", start=start)
-    return numbered.select("agence_id", *BRANCH_KEY)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return numbered.select(F.col("agence_id").cast("int"), *BRANCH_KEY)
 
 
 def in_calendar(date_col, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
@@ -82,7 +74,7 @@ def fact_transactions(clean_transactions: DataFrame, agences: DataFrame) -> Data
     )
     facts = clean_transactions.where(in_calendar(F.col("date_transaction")))
     joined = facts.join(
-        checked_broadcast(dims),
+        dims,
         (F.col("nom_agence") == F.col("_a_nom"))
         & (F.col("ville_agence") == F.col("_a_ville"))
         & (F.col("region_agence") == F.col("_a_region")),
