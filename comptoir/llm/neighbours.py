@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ BRANCHES = 8
 _LEAF_OF_SAMPLE = 100
 # Vectors that are compared with one group of queries at a time.
 _BLOCK = 20_000
+_QUERIES_TOGETHER = 500
+# Neighbouring leaves that are kept together, so that a query is sent to them once.
+_BRANCH = 16
 
 
 @dataclass
@@ -102,24 +106,30 @@ def best_bins(root: Node, query: np.ndarray, visits: int) -> list[int]:
     return found
 
 
-def exact_nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` nearest vectors of each query but itself, by cosine of the given vectors in double precision."""
-    lengths, own = np.sqrt((vectors * vectors).sum(axis=1)), np.sqrt((queries * queries).sum(axis=1))
+def exact_nearest(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, visited: np.ndarray | None = None
+) -> pd.DataFrame:
+    """The ``k`` nearest vectors of each query but itself, by cosine of the given vectors in double precision.
+
+    ``visited`` has a row for each query, true for the vectors to compare it with; all if not given.
+    """
     rough = _unit(queries) @ _unit(vectors).T
     rough[query_ids[:, None] == ids] = -np.inf
-    found = []
-    for row, query_id in enumerate(query_ids):
-        least = np.partition(rough[row], -k)[-k] if len(ids) > k else -np.inf
-        near = np.flatnonzero((rough[row] >= least - 1e-9) & np.isfinite(rough[row]))
-        scores = (vectors[near] * queries[row]).sum(axis=1) / (lengths[near] * own[row])
-        order = np.lexsort((ids[near], -scores))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][order], "score": scores[order]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    if visited is not None:
+        rough[~visited] = -np.inf
+    least = np.partition(rough, -k)[:, -k, None] if len(ids) > k else -np.inf
+    query, near = np.nonzero((rough >= least - 1e-9) & np.isfinite(rough))
+    lengths, own = np.sqrt((vectors * vectors).sum(axis=1)), np.sqrt((queries * queries).sum(axis=1))
+    scores = (vectors[near] * queries[query]).sum(axis=1) / (lengths[near] * own[query])
+    order = np.lexsort((ids[near], -scores, query))
+    query, near, scores = query[order], near[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return pd.DataFrame({"query_id": query_ids[query[best]], "vec_id": ids[near[best]], "score": scores[best]})
 
 
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     if isinstance(column, pd.Series):
-        return np.array(column.tolist(), np.float64)
+        return np.stack(column.to_numpy()).astype(np.float64)
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
@@ -158,7 +168,9 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 5, recall:
     hold NULL or non-finite numbers, take no part. Rows repeated with the same id
     count once. Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    kind = embeddings.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    vector = F.col("embedding").cast(kind)
     usable = (
         embeddings.where("vec_id IS NOT NULL AND size(embedding) > 0")
         .select(F.col("vec_id").cast("long"), vector.alias("vector"))
@@ -181,33 +193,42 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 5, recall:
                 filed = pa.array(file_under(root, _unit(_matrix(batch.column(1)))))
                 yield pa.RecordBatch.from_arrays([*batch.columns, filed], names=["vec_id", "vector", "leaf"])
 
-    filed = stored(needed.select("vec_id", "vector").mapInArrow(leaf_of, "vec_id long, vector array<double>, leaf long"), "leaves")
+    filed = stored(needed.select("vec_id", "vector").mapInArrow(leaf_of, f"vec_id long, vector {kind}, leaf long"), "leaves")
     calibration = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES).collect()
     visits = _visits_for(recall, root, leaves, calibration, filed, k)
 
+    def bins_of(query: np.ndarray) -> list[dict]:
+        leaves = sorted(best_bins(root, query, visits))
+        return [{"branch": branch, "leaves": list(own)} for branch, own in groupby(leaves, lambda leaf: leaf // _BRANCH)]
+
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.list_(pa.struct({"branch": pa.int64(), "leaves": pa.list_(pa.int64())}))
         for batch in batches:
             if batch.num_rows:
-                bins = [best_bins(root, q, visits) for q in _unit(_matrix(batch.column(1)))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bins, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
+                bins = [bins_of(q) for q in _unit(_matrix(batch.column(1)))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bins, kinds)], names=["vec_id", "vector", "bins"])
 
     def compare(asked: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or near.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        found = [
-            exact_nearest(_matrix(part.vector), part.vec_id.to_numpy(), _matrix(near.vector), near.vec_id.to_numpy(), k)
-            for _, part in asked.groupby(np.arange(len(asked)) // 500)
-        ]
+        vectors, ids, leaf = _matrix(near.vector), near.vec_id.to_numpy(), near.leaf.to_numpy() % _BRANCH
+        found = []
+        for start in range(0, len(asked), _QUERIES_TOGETHER):
+            part = asked[start : start + _QUERIES_TOGETHER]
+            opened = np.zeros((len(part), _BRANCH), bool)
+            opened[np.repeat(np.arange(len(part)), part.leaves.map(len)), np.concatenate(part.leaves.to_numpy()) % _BRANCH] = True
+            found.append(exact_nearest(_matrix(part.vector), part.vec_id.to_numpy(), vectors, ids, k, opened[:, leaf]))
         return pd.concat(found)
 
-    blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / _BLOCK).cast("long").alias("blocks"))
-    placed = filed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    filed = filed.withColumn("branch", F.floor(F.col("leaf") / _BRANCH))
+    blocks = filed.groupBy("branch").agg(F.ceil(F.count("*") / _BLOCK).cast("long").alias("blocks"))
+    placed = filed.join(blocks, "branch").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     asked = (
         queries.select("vec_id", "vector")
-        .mapInArrow(visited, "vec_id long, vector array<double>, leaves array<long>")
-        .withColumn("leaf", F.explode("leaves"))
-        .join(blocks, "leaf")
-        .select("vec_id", "vector", "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+        .mapInArrow(visited, f"vec_id long, vector {kind}, bins array<struct<branch: long, leaves: array<long>>>")
+        .select("vec_id", "vector", F.inline("bins"))
+        .join(blocks, "branch")
+        .select("vec_id", "vector", "leaves", "branch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     )
-    found = asked.groupBy("leaf", "block").cogroup(placed.groupBy("leaf", "block")).applyInPandas(compare, _FOUND)
+    found = asked.groupBy("branch", "block").cogroup(placed.groupBy("branch", "block")).applyInPandas(compare, _FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
