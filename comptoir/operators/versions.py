@@ -23,14 +23,3 @@ def rank_versions(df: DataFrame, key: str, order: Sequence[Column], rank_col: st
     spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns))
     w = Window.partitionBy(key, spread).orderBy(*order)
     return df.withColumn(rank_col, F.when(F.col(key).isNotNull(), F.row_number().over(w)))
-
-
-def keep_latest(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the first by ``order``; rows with a NULL key are dropped."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return (
-        df.where(F.col(key).isNotNull())
-        .withColumn("_rang", F.row_number().over(w))
-        .where(F.col("_rang") == 1)
-        .drop("_rang")
-    )

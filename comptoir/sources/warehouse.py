@@ -30,16 +30,11 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), dynamic: bool = False) -> DataFrame:
-        """Replace ``table`` with ``df`` and return the table read back.
-
-        With ``dynamic`` only the partitions present in ``df`` are replaced.
-        """
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace ``table`` with ``df`` and return the table read back."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
         return self.read(table)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comptoir import jobs
-from comptoir.plans import incremental, refresh
+from comptoir.plans import cleaning, incremental, refresh
 from comptoir.plans.pipeline import Pipeline
 from comptoir.sources import exports
 from comptoir.sources.warehouse import Warehouse
@@ -31,6 +31,33 @@ def test_runs_with_an_interruption_equal_the_full_refresh(spark, sf_small, full)
     assert joined.count() == loader.fact().count()
 
 
+def test_every_row_without_a_fact_is_rejected_once(spark, sf_small, full):
+    loader = jobs._incremental_runs(spark, sf_small, runs=2)
+    expected = cleaning.rejected_transactions(full.classified_transactions)
+    columns = ["transaction_id", "motif"]
+    count = lambda df: {tuple(r) for r in df.groupBy(columns).count().collect()}
+    assert count(loader.rejected()) == count(expected)
+
+
+def test_transactions_may_come_first_and_a_batch_counts_once(spark, sf_small):
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "inc"))
+    txns = exports.transaction_export(spark, sf_small)
+    v = loader.apply(None, txns, batch="a")
+    assert loader.fact().isEmpty() and loader.apply(None, txns, batch="a") == v
+    loader.apply(exports.client_export(spark, sf_small), None)
+    assert not loader.fact().isEmpty()
+
+
+def test_backfill_empties_a_month_without_rows(spark, sf_small):
+    p = Pipeline.from_folder(spark, sf_small)
+    wh = Warehouse.fresh(spark, "backfill")
+    before = refresh.build_layers(p, wh).fact.count()
+    march = wh.read("fact_transactions").where("annee = 2024 AND mois = 3").count()
+    assert march > 0
+    assert incremental.backfill_month(p.classified_transactions.where("false"), wh, 2024, 3).isEmpty()
+    assert wh.read("fact_transactions").count() == before - march
+
+
 def test_a_second_run_over_the_same_files_changes_nothing(spark, sf_small):
     loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "inc"))
     c, t = exports.client_export(spark, sf_small), exports.transaction_export(spark, sf_small)
