@@ -576,5 +576,4 @@ def backfill_month(spark: SparkSession, source_dir: str, year: int = 2024, month
     p = _pipeline(spark, source_dir)
     wh = Warehouse.fresh(spark)
     refresh.build_layers(p, wh)
-    incremental.backfill_month(p.classified_transactions, wh, year, month)
-    return incremental.backfill_month(p.classified_transactions, wh, year, month)
+    return incremental.backfill_month(p.classified_transactions, refresh.current(wh), year, month)

@@ -36,7 +36,6 @@ from comptoir.schemas import (
     FACT_WIDTHS,
     STAGING_CLIENTS,
     STAGING_TRANSACTIONS,
-    STAR_TABLES,
 )
 from comptoir.sources import staging
 from comptoir.sources.warehouse import Warehouse
@@ -47,6 +46,9 @@ CLIENT_CLASSIFICATION = "client_classification"
 TRANSACTION_CLASSIFICATION = "transaction_classification"
 CLIENT_REJECTS = "rejected_clients"
 TRANSACTION_REJECTS = "rejected_transactions"
+# Below a warehouse: the folders of its refreshes, and the list of those published.
+REFRESHES = "refreshes"
+PUBLISHED = "published_refreshes"
 
 
 class StarValidationError(RuntimeError):
@@ -140,50 +142,50 @@ def star_problems(dim_date: DataFrame, dim_client: DataFrame, dim_agence: DataFr
 
 
 def build_layers(pipeline: Pipeline, wh: Warehouse, validate: bool = True) -> Layers:
-    """Write staging, quarantine, clean and reject tables, then a validated star; return them read back."""
+    """Write staging, quarantine, clean and reject tables and the star, and publish them together.
+
+    All tables go to a folder of their own below ``wh``. ``current`` finds them
+    there once the star has passed its checks; until then, and when a check
+    fails, it finds the tables of the refresh before. Returns the new tables.
+    """
     spark = pipeline.spark
+    run = Warehouse(spark, f"{wh.root}/{REFRESHES}/{uuid.uuid4().hex[:12]}")
 
     # Staging and its quarantine of over-long rows.
-    staged_clients = wh.write(STAGING_CLIENTS, pipeline.staged_clients)
-    staged_transactions = wh.write(STAGING_TRANSACTIONS, pipeline.staged_transactions)
-    wh.write(CLIENT_QUARANTINE, staging.quarantined(pipeline.flagged_clients))
-    wh.write(TRANSACTION_QUARANTINE, staging.quarantined(pipeline.flagged_transactions))
+    staged_clients = run.write(STAGING_CLIENTS, pipeline.staged_clients)
+    staged_transactions = run.write(STAGING_TRANSACTIONS, pipeline.staged_transactions)
+    run.write(CLIENT_QUARANTINE, staging.quarantined(pipeline.flagged_clients))
+    run.write(TRANSACTION_QUARANTINE, staging.quarantined(pipeline.flagged_transactions))
 
     # Clients: classify once, then project the clean table and the quarantine.
-    classified_clients = wh.write(CLIENT_CLASSIFICATION, cleaning.classify_clients(staged_clients))
-    clean_clients = wh.write(CLEAN_CLIENTS, cleaning.clean_clients(classified_clients))
-    wh.write(CLIENT_REJECTS, cleaning.rejected_clients(classified_clients))
+    classified_clients = run.write(CLIENT_CLASSIFICATION, cleaning.classify_clients(staged_clients))
+    clean_clients = run.write(CLEAN_CLIENTS, cleaning.clean_clients(classified_clients))
+    run.write(CLIENT_REJECTS, cleaning.rejected_clients(classified_clients))
 
     # Transactions: classify against the written client tables.
     status = cleaning.client_status(staged_clients, clean_clients)
-    classified_transactions = wh.write(
+    classified_transactions = run.write(
         TRANSACTION_CLASSIFICATION, cleaning.classify_transactions(staged_transactions, status)
     )
-    clean_transactions = wh.write(CLEAN_TRANSACTIONS, cleaning.clean_transactions(classified_transactions))
-    wh.write(TRANSACTION_REJECTS, cleaning.rejected_transactions(classified_transactions))
-
-    # Star candidates: dimensions before the fact.
-    candidates = Warehouse(spark, f"{wh.root}/_candidates/{uuid.uuid4().hex[:12]}")
-    c_date = candidates.write(DIM_DATE, star.dim_date(spark))
-    c_client = candidates.write(DIM_CLIENT, star.dim_client(clean_clients))
-    c_agence = candidates.write(DIM_AGENCE, star.dim_agence(star.distinct_branches(clean_transactions)))
-    c_fact = candidates.write(
+    clean_transactions = run.write(CLEAN_TRANSACTIONS, cleaning.clean_transactions(classified_transactions))
+    run.write(TRANSACTION_REJECTS, cleaning.rejected_transactions(classified_transactions))
+
+    # Star: dimensions before the fact.
+    dim_date = run.write(DIM_DATE, star.dim_date(spark))
+    dim_client = run.write(DIM_CLIENT, star.dim_client(clean_clients))
+    dim_agence = run.write(DIM_AGENCE, star.dim_agence(star.distinct_branches(clean_transactions)))
+    fact = run.write(
         FACT_TRANSACTIONS,
-        star.with_month(star.fact_transactions(clean_transactions, c_agence)),
+        star.with_month(star.fact_transactions(clean_transactions, dim_agence)),
         partition_by=star.FACT_PARTITIONS,
     )
 
     if validate:
-        problems = star_problems(c_date, c_client, c_agence, c_fact)
+        problems = star_problems(dim_date, dim_client, dim_agence, fact)
         if problems:
-            raise StarValidationError("star not replaced: " + "; ".join(problems))
+            raise StarValidationError("no table replaced: " + "; ".join(problems))
 
-    published = {
-        name: wh.write(
-            name, candidates.read(name), partition_by=star.FACT_PARTITIONS if name == FACT_TRANSACTIONS else ()
-        )
-        for name in STAR_TABLES
-    }
+    wh.append(PUBLISHED, spark.range(1).select(F.lit(run.root).alias("dossier"), F.current_timestamp().alias("publie_le")))
     return Layers(
         staged_clients=staged_clients,
         staged_transactions=staged_transactions,
@@ -191,13 +193,18 @@ def build_layers(pipeline: Pipeline, wh: Warehouse, validate: bool = True) -> La
         classified_transactions=classified_transactions,
         clean_clients=clean_clients,
         clean_transactions=clean_transactions,
-        dim_date=published[DIM_DATE],
-        dim_client=published[DIM_CLIENT],
-        dim_agence=published[DIM_AGENCE],
-        fact=published[FACT_TRANSACTIONS].drop(*star.FACT_PARTITIONS),
+        dim_date=dim_date,
+        dim_client=dim_client,
+        dim_agence=dim_agence,
+        fact=fact.drop(*star.FACT_PARTITIONS),
     )
 
 
+def current(wh: Warehouse) -> Warehouse:
+    """The tables that the last successful refresh of ``wh`` published."""
+    return Warehouse(wh.spark, wh.read(PUBLISHED).orderBy(F.desc("publie_le")).first().dossier)
+
+
 def star_row_counts(layers: Layers) -> DataFrame:
     """Row counts of the four star tables."""
     return labelled_counts(

@@ -93,6 +93,15 @@ def fact_transactions(clean_transactions: DataFrame, agences: DataFrame) -> Data
     )
 
 
+def stored_fact_rows(fact: DataFrame, agences: DataFrame, start: dt.date = CALENDAR_START) -> DataFrame:
+    """The stored fact with branch text and dates instead of surrogate keys: what reports read."""
+    branches = agences.select(
+        "agence_id", "nom_agence", F.col("ville").alias("ville_agence"), F.col("region").alias("region_agence")
+    )
+    day = F.date_add(F.lit(start), F.col("date_id") - 1)
+    return fact.join(branches, "agence_id").withColumn("date_transaction", day).drop("agence_id", "date_id")
+
+
 def with_month(fact: DataFrame, start: dt.date = CALENDAR_START) -> DataFrame:
     """The fact with ``annee`` and ``mois`` of its date key: the columns the stored fact is partitioned by."""
     day = F.date_add(F.lit(start), F.col("date_id") - 1)

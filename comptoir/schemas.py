@@ -143,4 +143,3 @@ DIM_DATE = "dim_date"
 DIM_CLIENT = "dim_client"
 DIM_AGENCE = "dim_agence"
 FACT_TRANSACTIONS = "fact_transactions"
-STAR_TABLES = (DIM_DATE, DIM_CLIENT, DIM_AGENCE, FACT_TRANSACTIONS)

@@ -52,6 +52,7 @@ def test_backfill_empties_a_month_without_rows(spark, sf_small):
     p = Pipeline.from_folder(spark, sf_small)
     wh = Warehouse.fresh(spark, "backfill")
     before = refresh.build_layers(p, wh).fact.count()
+    wh = refresh.current(wh)
     march = wh.read("fact_transactions").where("annee = 2024 AND mois = 3").count()
     assert march > 0
     assert incremental.backfill_month(p.classified_transactions.where("false"), wh, 2024, 3).isEmpty()
@@ -69,6 +70,7 @@ def test_backfill_replaces_only_its_month(spark, sf_small):
     p = Pipeline.from_folder(spark, sf_small)
     wh = Warehouse.fresh(spark, "backfill")
     layers = refresh.build_layers(p, wh)
+    wh = refresh.current(wh)
     before = rows(wh.read("fact_transactions").where(~((F.col("annee") == 2024) & (F.col("mois") == 3))), ["transaction_id", "agence_id", "montant"])
     expected = rows(layers.fact.where((F.col("date_id") >= 61) & (F.col("date_id") <= 91)), FACT_COLUMNS_BUT_BRANCH)
     month = incremental.backfill_month(p.classified_transactions, wh, 2024, 3)
