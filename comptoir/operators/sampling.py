@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.lookups import look_up
+
 _MANTISSA = (1 << 53) - 1
 
 
@@ -29,9 +31,9 @@ def stratified_sample(
 
     Each row's draw depends only on the seed and its id, so a seed reproduces
     the sample whatever the partitioning. Stratum sizes come from a partial
-    aggregate joined back on the stratum columns.
+    aggregate; the rows of a large stratum are dealt to several tasks to meet it.
     """
     sizes = df.groupBy(*strata).agg(F.count("*").alias(size_col))
-    with_size = df.join(sizes, list(strata))
+    with_size = look_up(df, sizes, strata, spread_by=[id_col], how="inner")
     keep = (F.col(size_col) <= minimum) | (uniform_hash(seed, id_col) < fraction)
     return with_size.where(keep)

@@ -18,8 +18,14 @@ def rank_versions(df: DataFrame, key: str, order: Sequence[Column], rank_col: st
 
     Rows whose key is NULL get no rank, and are spread by their content so that
     many of them don't form one group. Other groups are versions of one record
-    and stay small; Spark limits each group map-side when only rank 1 is kept.
+    and stay small.
     """
     spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns))
     w = Window.partitionBy(key, spread).orderBy(*order)
     return df.withColumn(rank_col, F.when(F.col(key).isNotNull(), F.row_number().over(w)))
+
+
+def latest_versions(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rang_version") -> DataFrame:
+    """Only the rows that ``rank_versions`` gives rank 1; Spark drops most others before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.where(F.col(key).isNotNull()).withColumn(rank_col, rank).where(F.col(rank_col) == 1)

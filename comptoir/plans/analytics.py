@@ -410,7 +410,7 @@ def branch_registry_conformance(clean_transactions: DataFrame, registry: DataFra
         F.col("region").alias("_r_region"),
     )
     joined = per_branch.join(
-        F.broadcast(codes),
+        codes,
         (F.col("nom_agence") == F.col("_r_nom"))
         & (F.col("ville") == F.col("_r_ville"))
         & (F.col("region") == F.col("_r_region")),

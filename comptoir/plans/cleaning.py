@@ -10,8 +10,8 @@ construction.
 Scale notes: the only shuffles are by client number, by transaction id (both
 near-unique keys), by person (surname, first name, birth date) and one
 lookup of each transaction's client number. Version groups are tiny; the
-person survivor is a partial aggregate; the client lookup is skewed by busy
-clients and is left to adaptive skew-join splitting.
+person survivor is a partial aggregate; in the client lookup, the rows of a
+busy client are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from comptoir.functions.codes import parse_id, standardize_gender, validate_emai
 from comptoir.functions.dates import parse_iso_date
 from comptoir.functions.money import amount, fee
 from comptoir.functions.text import name_case, trim_spaces
-from comptoir.operators.versions import latest_first_order, rank_versions
+from comptoir.operators.lookups import look_up
+from comptoir.operators.versions import latest_first_order, latest_versions, rank_versions
 from comptoir.schemas import (
     CALENDAR_END,
     CALENDAR_START,
@@ -210,9 +211,10 @@ def _clean_transaction_values() -> list[Column]:
     ]
 
 
-def transaction_versions(staged_transactions: DataFrame) -> DataFrame:
+def transaction_versions(staged_transactions: DataFrame, latest_only: bool = False) -> DataFrame:
     """Staged transaction rows ranked within their transaction id (rang_version 1 counts), then cleaned.
 
+    With ``latest_only`` the others are dropped.
     Only the id is parsed before the shuffle by transaction id, so the shuffle
     carries raw text once and the cleaning expressions run after it, spread
     over the shuffle's partitions.
@@ -220,27 +222,25 @@ def transaction_versions(staged_transactions: DataFrame) -> DataFrame:
     keyed = staged_transactions.select(
         _raw_struct(TRANSACTION_COLUMNS), "fichier", "recu_le", parse_id(F.col("transaction_id")).alias("tid")
     )
-    ranked = rank_versions(keyed, "tid", _version_order(TRANSACTION_COLUMNS))
+    rank = latest_versions if latest_only else rank_versions
+    ranked = rank(keyed, "tid", _version_order(TRANSACTION_COLUMNS))
     return ranked.select("*", *_clean_transaction_values())
 
 
-def classify_transactions(staged_transactions: DataFrame, status: DataFrame) -> DataFrame:
+def classify_transactions(staged_transactions: DataFrame, status: DataFrame, latest_only: bool = False) -> DataFrame:
     """Every staged transaction row with its cleaned values and ``motif``.
 
     ``motif`` is NULL for the row a fact row comes from and
     ``out_of_calendar`` for a clean transaction dated outside the calendar.
     Only the latest version of an id is checked: when it fails, the
-    transaction is absent and older versions stay ``superseded``.
+    transaction is absent and older versions stay ``superseded``. With
+    ``latest_only`` these and rows without a transaction id are left out, for
+    readers of clean or fact rows.
     """
-    ranked = transaction_versions(staged_transactions)
-    needs_client = (F.col("rang_version") == 1) & F.col("cid").isNotNull()
-    looked_up = ranked.where(needs_client).join(status, "cid", "left")
-    others = (
-        ranked.where(~F.coalesce(needs_client, F.lit(False)))
-        .withColumn("client_propre", F.lit(None).cast("boolean"))
-        .withColumn("client_connu", F.lit(None).cast("boolean"))
-    )
-    rows = looked_up.unionByName(others)
+    ranked = transaction_versions(staged_transactions, latest_only)
+    asked = ranked.withColumn("_client", F.when(F.col("rang_version") == 1, F.col("cid")))
+    known = status.withColumnRenamed("cid", "_client")
+    rows = look_up(asked, known, ["_client"], spread_by=["brut", "fichier", "recu_le"]).drop("_client")
 
     text_missing = F.lit(False)
     for c in TRANSACTION_REQUIRED_TEXT:
@@ -284,6 +284,6 @@ def orphan_free_transactions(staged_transactions: DataFrame, clean: DataFrame) -
         "fichier",
         "recu_le",
     ).where(F.col("transaction_id").isNotNull() & F.col("client_id").isNotNull())
-    return ids.join(clean.select("client_id"), "client_id", "left_semi").select(
+    return look_up(ids, clean.select("client_id"), ["client_id"], spread_by=["transaction_id"], how="left_semi").select(
         "transaction_id", "client_id", "fichier", "recu_le"
     )

@@ -63,18 +63,24 @@ def segment_migration(history: DataFrame) -> DataFrame:
 
 
 def transaction_versions(staged_transactions: DataFrame) -> DataFrame:
-    """Transaction ids received more than once, with their number of distinct versions."""
+    """Transaction ids received more than once, with their number of distinct versions.
+
+    Equal rows are counted together first, so versions are counted in one pass.
+    """
     rows = staged_transactions.select(
         parse_id(F.col("transaction_id")).alias("transaction_id"),
         F.struct(*TRANSACTION_COLUMNS).alias("_row"),
-        F.struct("montant").alias("_montant"),
         "recu_le",
     ).where(F.col("transaction_id").isNotNull())
-    grouped = rows.groupBy("transaction_id").agg(
-        F.count("*").alias("nb_lignes"),
-        F.count_distinct("_row").alias("nb_versions"),
-        F.min("recu_le").alias("premier_recu_le"),
-        F.max("recu_le").alias("dernier_recu_le"),
-        (F.count_distinct("_montant") > 1).alias("montant_modifie"),
+    versions = rows.groupBy("transaction_id", "_row").agg(
+        F.count("*").alias("_n"), F.min("recu_le").alias("_first"), F.max("recu_le").alias("_last")
+    )
+    amount = F.struct("_row.montant")
+    grouped = versions.groupBy("transaction_id").agg(
+        F.sum("_n").alias("nb_lignes"),
+        F.count("*").alias("nb_versions"),
+        F.min("_first").alias("premier_recu_le"),
+        F.max("_last").alias("dernier_recu_le"),
+        (F.min(amount) != F.max(amount)).alias("montant_modifie"),
     )
     return grouped.where(F.col("nb_lignes") >= 2)

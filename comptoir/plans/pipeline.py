@@ -63,9 +63,14 @@ class Pipeline:
     def classified_transactions(self) -> DataFrame:
         return cleaning.classify_transactions(self.staged_transactions, self.client_status)
 
+    @cached_property
+    def latest_transactions(self) -> DataFrame:
+        """``classified_transactions`` without older versions and rows that have no id."""
+        return cleaning.classify_transactions(self.staged_transactions, self.client_status, latest_only=True)
+
     @cached_property
     def clean_transactions(self) -> DataFrame:
-        return cleaning.clean_transactions(self.classified_transactions)
+        return cleaning.clean_transactions(self.latest_transactions)
 
     # star --------------------------------------------------------------------
     @cached_property
@@ -79,4 +84,4 @@ class Pipeline:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Fact rows with branch text and dates (no surrogate keys), for reports."""
-        return star.fact_rows(self.classified_transactions)
+        return star.fact_rows(self.latest_transactions)

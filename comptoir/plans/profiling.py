@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.arith import REPORT_DECIMAL, exact_mean
 from comptoir.functions.dates import parse_iso_date
 from comptoir.functions.money import is_negative_number
+from comptoir.operators.lookups import count_unmatched
 
 
 def labelled_counts(label_col: str, count_col: str, tables: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -50,9 +51,7 @@ def transaction_quality(staged_transactions: DataFrame) -> DataFrame:
 
 def raw_orphans(staged_transactions: DataFrame, staged_clients: DataFrame) -> DataFrame:
     """Staged transactions whose raw client number text matches no staged client number text."""
-    known = staged_clients.select("client_id").where(F.col("client_id").isNotNull()).distinct()
-    orphans = staged_transactions.select("client_id").join(known, "client_id", "left_anti")
-    return orphans.agg(F.count("*").alias("transactions_orphelines"))
+    return count_unmatched(staged_transactions, "client_id", staged_clients, "client_id", "transactions_orphelines")
 
 
 def cleaning_funnel(
@@ -88,5 +87,4 @@ def clean_amount_stats(clean_transactions: DataFrame) -> DataFrame:
 
 def remaining_orphans(clean_transactions: DataFrame, clean_clients: DataFrame) -> DataFrame:
     """Clean transactions whose client is not a clean client (zero when cleaning is right)."""
-    lost = clean_transactions.select("client_id").join(clean_clients.select("client_id"), "client_id", "left_anti")
-    return lost.agg(F.count("*").alias("orphelines_restantes"))
+    return count_unmatched(clean_transactions, "client_id", clean_clients, "client_id", "orphelines_restantes")

@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from comptoir import jobs
+from comptoir.plans import history
 from comptoir.plans.pipeline import Pipeline
+from comptoir.schemas import TRANSACTION_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +136,162 @@ def test_failure_model_quality(spark, sf_mid):
     rows = scores.collect()
     assert all(0 <= r.proba_echec <= 1 for r in rows) and all(r.transaction_id % 5 == 0 for r in rows)
     assert auc >= 0.64
+
+
+def close(share, part, whole):
+    """``share`` is 100 * part / whole, rounded to two places."""
+    return abs(float(share) - 100 * float(part) / float(whole)) <= 0.0051
+
+
+def grouped(rows, *columns, key=None):
+    groups = defaultdict(list)
+    for r in rows:
+        groups[tuple(r[c] for c in columns) + (key(r) if key else ())].append(r)
+    return groups
+
+
+def month(r):
+    return r["date_transaction"].year, r["date_transaction"].month
+
+
+BRANCH = ("nom_agence", "ville_agence", "region_agence")
+
+
+def test_branch_months(spark, sf_small, fact):
+    months = grouped(fact, *BRANCH, key=month)
+    rows = jobs.failure_rate_by_branch_month(spark, sf_small).collect()
+    assert len(rows) == len(months)
+    for r in rows:
+        group = months[(r.nom_agence, r.ville, r.region, r.annee, r.mois)]
+        failed = sum(x["statut"] == "Echouee" for x in group)
+        assert (r.total, r.nb_echecs) == (len(group), failed) and close(r.taux_echec_pct, failed, len(group))
+        assert r.nb_en_cours == sum(x["statut"] == "En cours" for x in group)
+
+    rows = jobs.branch_monthly_growth(spark, sf_small).collect()
+    assert len(rows) == len(months)
+    for r in rows:
+        branch = (r.nom_agence, r.ville, r.region)
+        total = sum(x["montant"] for x in months[(*branch, r.annee, r.mois)])
+        before = months.get((*branch, r.annee, r.mois - 1) if r.mois > 1 else (*branch, r.annee - 1, 12))
+        assert r.montant_total == total
+        if before is None:
+            assert r.montant_mois_precedent is None and r.croissance_pct is None
+        else:
+            previous = sum(x["montant"] for x in before)
+            assert r.montant_mois_precedent == previous and close(r.croissance_pct, total - previous, previous)
+
+
+def test_fee_revenue(spark, sf_small, fact):
+    groups = grouped(fact, "type_transaction", "canal", key=lambda r: (r["date_transaction"].year,))
+    rows = jobs.fee_revenue_by_type(spark, sf_small).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        fees = [x["frais"] for x in groups[(r.type_transaction, r.canal, r.annee)]]
+        assert (r.nb_transactions, r.frais_total) == (len(fees), sum(fees))
+        assert (r.nb_frais_negatifs, r.nb_sans_frais) == (sum(x < 0 for x in fees), sum(x == 0 for x in fees))
+
+
+def test_inactive_clients(spark, sf_small, fact, clients):
+    as_of = dt.date(2025, 6, 30)
+    last = defaultdict(lambda: None)
+    for r in sorted(fact, key=lambda r: r["date_transaction"]):
+        if r["date_transaction"] <= as_of:
+            last[r["client_id"]] = r["date_transaction"]
+    expected = {c: last[c] for c in clients if last[c] is None or (as_of - last[c]).days >= 90}
+    rows = jobs.inactive_clients(spark, sf_small, as_of=as_of).collect()
+    assert {r.client_id: r.derniere_date for r in rows} == expected and len(rows) == len(expected)
+    assert all(r.jours_inactivite == (r.derniere_date and (as_of - r.derniere_date).days) for r in rows)
+
+
+def test_channel_mix_adds_up(spark, sf_small, fact, clients):
+    rows = jobs.channel_mix_by_age_band(spark, sf_small).collect()
+    dated = [r for r in fact if clients[r["client_id"]]["date_naissance"]]
+    for (canal,), group in grouped(dated, "canal").items():
+        mine = [r for r in rows if r.canal == canal]
+        assert sum(r.nb_transactions for r in mine) == len(group)
+        assert sum(r.montant_total for r in mine) == sum(x["montant"] for x in group)
+    for (band,), group in grouped([r.asDict() for r in rows], "tranche_age").items():
+        total = sum(x["nb_transactions"] for x in group)
+        assert all(close(x["pourcentage_tranche"], x["nb_transactions"], total) for x in group)
+
+
+def test_registered_branches(spark, sf_small, fact):
+    registry = spark.read.parquet(f"{sf_small}/branch_registry.parquet").collect()
+    branches = grouped(fact, *BRANCH)
+    rows = {r.code_agence: r for r in jobs.branch_scorecard(spark, sf_small).collect()}
+    assert len(rows) == len(registry)
+    for b in registry:
+        group, r = branches.get((b.nom_agence, b.ville, b.region), []), rows[b.code_agence]
+        assert (r.nb_transactions, r.montant_total) == (len(group), sum(x["montant"] for x in group))
+        assert r.nb_clients == len({x["client_id"] for x in group})
+        assert r.nb_echecs == sum(x["statut"] == "Echouee" for x in group)
+
+    codes = {(b.nom_agence, b.ville, b.region): b.code_agence for b in registry}
+    clean = Pipeline.from_folder(spark, sf_small).clean_transactions.select(*BRANCH).collect()
+    counts = {k: len(v) for k, v in grouped(clean, *BRANCH).items()}
+    rows = jobs.branch_registry_conformance(spark, sf_small).collect()
+    assert {(r.nom_agence, r.ville, r.region): r.nb_transactions for r in rows} == counts
+    assert all(r.code_agence == codes.get((r.nom_agence, r.ville, r.region)) for r in rows)
+
+
+def test_transaction_versions(spark):
+    def row(number, amount, day):
+        values = {c: None for c in TRANSACTION_COLUMNS} | {"transaction_id": number, "montant": amount}
+        return (*values.values(), dt.datetime(2024, 1, day))
+
+    schema = ", ".join(f"{c} string" for c in TRANSACTION_COLUMNS) + ", recu_le timestamp_ntz"
+    rows = [row("1", "5", 1), row("1", "5", 3), row("01", "5", 2), row("2", None, 1), row("2", "7", 2), row("3", "1", 1)]
+    rows += [row("x", "1", 1), row("x", "2", 1), row("4", None, 1), row("4", None, 1)]
+    got = history.transaction_versions(spark.createDataFrame(rows, schema)).collect()
+    day = lambda n: dt.datetime(2024, 1, n)
+    assert sorted(tuple(r) for r in got) == [
+        (1, 3, 2, day(1), day(3), False),
+        (2, 2, 2, day(1), day(2), True),
+        (4, 2, 1, day(1), day(1), False),
+    ]
+
+
+def test_segment_moves(spark, sf_small):
+    periods = grouped([r.asDict() for r in jobs.client_history(spark, sf_small).collect()], "client_id")
+    moves = defaultdict(list)
+    for (client,), rows in periods.items():
+        rows.sort(key=lambda r: r["valid_from"])
+        for a, b in zip(rows, rows[1:]):
+            if a["segment"] != b["segment"]:
+                moves[(a["segment"], b["segment"])].append(client)
+    rows = jobs.segment_migration(spark, sf_small).collect()
+    got = {(r.segment_avant, r.segment_apres): (r.nb_changements, r.nb_clients) for r in rows}
+    assert got == {k: (len(v), len(set(v))) for k, v in moves.items()}
+
+
+def test_stratified_sample(spark, sf_small, fact):
+    strata = grouped(fact, "canal", "type_transaction")
+    limit = sorted(len(g) for g in strata.values())[len(strata) // 2]
+    rows = jobs.stratified_transaction_sample(spark, sf_small, fraction=0.3, minimum=limit).collect()
+    sample = grouped([r.asDict() for r in rows], "canal", "type_transaction")
+    for stratum, group in strata.items():
+        kept = sample[stratum]
+        assert all(r["taille_strate"] == len(group) for r in kept)
+        assert {r["transaction_id"] for r in kept} <= {r["transaction_id"] for r in group}
+        assert len(kept) == len(group) if len(group) <= limit else len(kept) < len(group)
+
+
+def test_amount_anomalies(spark, sf_small, fact):
+    middle = lambda values: sorted(values)[math.ceil(len(values) / 2) - 1]
+    own = grouped(fact, "client_id")
+    rows = {r.transaction_id: r for r in jobs.amount_anomaly_scores(spark, sf_small).collect()}
+    assert len(rows) == len(fact)
+    for r in fact:
+        got, group = rows[r["transaction_id"]], own[(r["client_id"],)]
+        few = len(group) < 5
+        group = fact if few else group
+        if few and r["transaction_id"] % 20:
+            continue
+        alike = sum(x["canal"] == r["canal"] for x in group) / len(group)
+        same_day = sum(x["date_transaction"].weekday() == r["date_transaction"].weekday() for x in group) / len(group)
+        assert abs(got.score_canal - (1 - alike)) < 1e-4 and abs(got.score_jour - (1 - same_day)) < 1e-4
+        if not few:
+            logs = [math.log1p(x["montant"]) for x in group]
+            usual = middle(logs)
+            spread = max(1.4826 * middle([abs(x - usual) for x in logs]), 0.05)
+            assert abs(got.score_montant - abs(math.log1p(r["montant"]) - usual) / spread) < 1e-3

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from comptoir.operators.components import connected_components
+from comptoir.operators.lookups import count_unmatched, look_up
 from comptoir.operators.numbering import number_rows
 from comptoir.operators.sampling import stratified_sample
 from comptoir.sources.csv_files import read_csv_text, write_csv
@@ -65,3 +66,30 @@ def test_csv_round_trip(spark):
     write_csv(df, path, ["a", "b", "c"])
     back = read_csv_text(spark, path, ["a", "b", "c"], multiline=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_look_up_shares_a_busy_key_between_tasks(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("row"), F.when(F.col("id") % 10 < 4, 7).when(F.col("id") % 10 < 8, F.col("id")).alias("key")
+    )
+    table = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = look_up(rows, table, ["key"], spread_by=["row"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = {r.row: (r.key, 2 * r.key if r.key is not None and r.key < 2000 else None) for r in rows.collect()}
+    assert len(found) == 4000 and {r.row: (r.key, r.value) for r in found} == expected
+    for group in ([r.task for r in found if r.key == 7], [r.task for r in found if r.key is None]):
+        assert max(group.count(t) for t in set(group)) < len(group) / 2
+
+
+def test_count_unmatched_counts_rows_of_missing_and_null_keys(spark):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,)], "k long")
+    table = spark.createDataFrame([(1,), (1,), (None,), (2,)], "id long")
+    assert count_unmatched(rows, "k", table, "id", "n").collect() == [(3,)]
+    assert count_unmatched(rows.limit(0), "k", table, "id", "n").collect() == [(0,)]
