@@ -15,9 +15,14 @@ from comptoir.sources.warehouse import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters go."""
-    rows = docs.withColumnRenamed("lang", "_lang")
-    found = language.identify(rows, language.learn(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    """Keep documents whose language can be told; texts without letters go.
+
+    If no document names its language, none can be learnt, and all texts with letters stay.
+    """
+    known = language.learn(docs)
+    if not known.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs.withColumnRenamed("lang", "_lang"), known).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumnRenamed("_lang", "lang").select(docs.columns)
 
 

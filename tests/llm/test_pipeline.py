@@ -28,6 +28,14 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, sf_mid, tmp_path):
     assert left[3].keys() == texts.keys() - {22, 20, 21}
 
 
+def test_documents_without_any_language_stay(spark):
+    """Invented documents of a crawl that names no language."""
+    rows = [(1, "some plain text", None), (2, "Ein kurzer Satz", None), (3, "123 456", None), (4, "", None), (5, None, None), (6, "\u4f60\u597d", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, "")
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 2, 6]
+
+
 def test_runs_over_given_documents(spark, sf_small):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     result = corpus_pipeline.run(spark, sf_small)
