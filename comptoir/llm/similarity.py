@@ -67,9 +67,9 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.
 
     ``tokens`` is sorted; ``frequent`` says which of them are.
     """
+    if len(tokens) * 100 // percent == len(tokens):
+        return tokens[:0]  # no larger or smaller set can be similar
     losses = allowed_losses(len(tokens), percent)
-    if not losses:
-        return tokens[:0]  # only an equal set can be similar
     rare, common = tokens[~frequent], tokens[frequent]
     if len(rare) > losses:
         return rare[: losses + 1]

@@ -1,6 +1,8 @@
 import random
 
-from comptoir.llm.similarity import near_duplicates
+import numpy as np
+
+from comptoir.llm.similarity import index_entries, near_duplicates
 
 
 def expected_groups(rows, words=5, percent=80):
@@ -60,3 +62,20 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "other text")]
     got = [tuple(r) for r in near_duplicates(spark.createDataFrame(rows, schema)).collect()]
     assert sorted(got, key=str) == sorted([(1, 2, 1), (1, 2, 1), (None, 2, 1), (None, 1, None)], key=str)
+
+
+def test_short_texts_with_one_word_more(spark):
+    """Eight words are four shingles, all of them among the five of a text with one word more."""
+    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "k l m n o p q r"), (4, "j k l m n o p q r"), (5, "s t u v w x y")]
+    got = sorted(tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == expected_groups(rows) == [(1, 4, 1), (2, 5, 1), (3, 4, 3), (4, 5, 3), (5, 3, 5)]
+
+
+def test_small_sets_share_an_entry_with_sets_that_hold_them():
+    """Whichever tokens are frequent, and whichever token the smaller set lacks."""
+    tokens = np.array([3, 14, 159, 2653, 58979], np.uint64)
+    for marks in range(32):
+        frequent = np.array([marks >> k & 1 for k in range(5)], bool)
+        for k in range(5):
+            smaller = index_entries(np.delete(tokens, k), np.delete(frequent, k), 80)
+            assert np.intersect1d(smaller, index_entries(tokens, frequent, 80)).size
