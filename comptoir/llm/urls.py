@@ -46,7 +46,6 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
-    levels: int = 3,
     least_share: float = 0.05,
     purity: float = 0.8,
     weight: float = 10.0,
@@ -57,8 +56,7 @@ def judge_urls(
     that decided, or NULL. Otherwise the page is blocked if its template's
     smoothed share of blocked pages is at least ``purity``. A segment needs
     ``least_share`` of its parent's pages to keep its name; ``weight`` is the
-    number of pages that the parent's share counts for in smoothing. Only the first
-    ``levels`` segments of a path are used for templates.
+    number of pages that the parent's share counts for in smoothing.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     names = F.array(*(F.lit(rule) for rule, _ in rules), F.lit(None).cast("string"))
@@ -68,14 +66,18 @@ def judge_urls(
         .withColumn("_rule", F.coalesce(fitting_rule(F.col("host"), F.col("path"), rules), F.lit(len(rules))))
         .withColumn("rule", F.get(names, F.col("_rule")))
         .withColumn("_verdict", F.get(verdicts, F.col("_rule")))
-        .withColumn("_start", F.slice(F.filter(F.split("path", "/"), lambda x: x != ""), 1, levels))
+        .withColumn("_start", F.filter(F.split("path", "/"), lambda x: x != ""))
     )
     paths = judged.groupBy("host", "_start").agg(
         F.count("*").alias("n"), F.count("_verdict").alias("labelled"), F.count_if(F.col("_verdict") == BLOCK).alias("blocked")
     )
     paths = stored(paths.withColumn("template", F.lit("")), "paths")
-    for level in range(levels):
+    level = 0
+    while _may_differ(paths, level):
         paths = stored(_with_level(paths, level, least_share), "paths")
+        level += 1
+    wildcards = F.repeat(F.lit("/*"), F.greatest(F.size("_start") - level, F.lit(0)))
+    paths = paths.withColumn("template", F.concat("template", wildcards))
 
     counts = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     labelled, blocked = paths.agg(*(F.coalesce(x, F.lit(0)) for x in counts)).first()
@@ -93,6 +95,14 @@ def judge_urls(
     )
 
 
+def _may_differ(paths: DataFrame, level: int) -> bool:
+    """Whether a template has segments from ``level`` on and labelled pages of both kinds; with one kind, no segment keeps its name."""
+    templates = paths.groupBy("host", "template").agg(
+        F.max(F.size("_start")).alias("depth"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
+    )
+    return not templates.where((F.col("depth") > level) & (F.col("blocked") > 0) & (F.col("blocked") < F.col("labelled"))).isEmpty()
+
+
 def _with_level(paths: DataFrame, level: int, least_share: float) -> DataFrame:
     """Lengthen each template by the segment at ``level``: its name, or a wildcard."""
     paths = paths.withColumn("_segment", F.get("_start", F.lit(level)))

@@ -32,3 +32,13 @@ def test_templates_carry_labels_to_other_pages(spark):
     assert got["http://shop.com/pills/0"].template == "/pills/*"
     assert got["http://shop.com/help/0"].verdict == "allow"
     assert judge_urls(df.limit(0), rules).collect() == []
+
+
+def test_templates_reach_as_deep_as_the_paths(spark):
+    rules = [(f"x.com/a/b/c/d/spam/{k}", "block") for k in range(1, 10)] + [("x.com/a/b/c/d/news/1", "allow")]
+    urls = [f"http://x.com/a/b/c/d/{s}/{k}" for s in ("spam", "news") for k in range(100)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.page_id]: r for r in judge_urls(df, rules).collect()}
+    spam, news = got["http://x.com/a/b/c/d/spam/0"], got["http://x.com/a/b/c/d/news/0"]
+    assert (spam.rule, spam.verdict, spam.template) == (None, "block", "/*/*/*/*/spam/*")
+    assert (news.rule, news.verdict, news.template) == (None, "allow", "/*/*/*/*/news/*")
