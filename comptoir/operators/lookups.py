@@ -7,25 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks that share the rows of one key.
+# Tasks that share the rows of a busy key.
 SHARES = 16
+# A key is busy if it holds more than one in so many rows, so there are never more busy keys than this.
+BUSY_KEYS = 200
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few values of ``keys`` (at most ``BUSY_KEYS``, none of them NULL) that hold a large share of ``rows``."""
+    counts = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") * BUSY_KEYS > total).select(*keys)
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left", shares: int = SHARES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    shares: int = SHARES,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row to the one row of ``table`` with its ``keys``; ``how`` is any join that keeps rows of the left.
 
-    The rows of a key are dealt to ``shares`` tasks by a hash of their columns
-    ``spread_by``, and each row of ``table``, which should be narrow, goes to all
-    of these. Rows with a NULL key match nothing and are spread over all tasks.
+    The rows of a busy key are dealt to ``shares`` tasks by a hash of their
+    columns ``spread_by``, and its row of ``table`` goes to all of these; other
+    keys are joined plainly. Rows with a NULL key match nothing and are spread over
+    all tasks. ``busy`` are the busy keys, if the caller can count them at less
+    cost than on ``rows``; which keys it holds never changes the result.
     """
+    marked = F.broadcast((busy_keys(rows, keys) if busy is None else busy).withColumn("_busy", F.lit(True)))
     content = F.xxhash64(*spread_by)
     no_key = F.lit(False)
     for key in keys:
         no_key = no_key | F.col(key).isNull()
-    dealt = rows.withColumn("_share", F.when(no_key, content).otherwise(F.pmod(content, F.lit(shares))))
-    copied = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<bigint>")))
+    share = F.when(no_key, content).when(F.col("_busy"), F.pmod(content, F.lit(shares))).otherwise(F.lit(0))
+    copies = F.sequence(F.lit(0), F.when(F.col("_busy"), shares - 1).otherwise(0)).cast("array<bigint>")
+    dealt = rows.join(marked, list(keys), "left").withColumn("_share", share).drop("_busy")
+    copied = table.join(marked, list(keys), "left").withColumn("_share", F.explode(copies)).drop("_busy")
     return dealt.join(copied, [*keys, "_share"], how).drop("_share")
 
 

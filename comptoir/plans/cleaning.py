@@ -23,7 +23,7 @@ from comptoir.functions.codes import parse_id, standardize_gender, validate_emai
 from comptoir.functions.dates import parse_iso_date
 from comptoir.functions.money import amount, fee
 from comptoir.functions.text import name_case, trim_spaces
-from comptoir.operators.lookups import look_up
+from comptoir.operators.lookups import busy_keys, look_up
 from comptoir.operators.versions import latest_first_order, latest_versions, rank_versions
 from comptoir.schemas import (
     CALENDAR_END,
@@ -240,7 +240,8 @@ def classify_transactions(staged_transactions: DataFrame, status: DataFrame, lat
     ranked = transaction_versions(staged_transactions, latest_only)
     asked = ranked.withColumn("_client", F.when(F.col("rang_version") == 1, F.col("cid")))
     known = status.withColumnRenamed("cid", "_client")
-    rows = look_up(asked, known, ["_client"], spread_by=["brut", "fichier", "recu_le"]).drop("_client")
+    busy = busy_keys(staged_transactions.select(parse_id(F.col("client_id")).alias("_client")), ["_client"])
+    rows = look_up(asked, known, ["_client"], spread_by=["brut", "fichier", "recu_le"], busy=busy).drop("_client")
 
     text_missing = F.lit(False)
     for c in TRANSACTION_REQUIRED_TEXT:
