@@ -30,6 +30,8 @@ _LENGTH = 3
 _SPACE = 0x20
 _HASHES = 3
 _ROWS_PER_GRAM = 16
+# N-grams that a task holds before it counts them.
+_TOGETHER = 1 << 20
 
 
 @cache
@@ -102,13 +104,23 @@ def _bit(rows: np.ndarray, language: int) -> np.ndarray:
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of each language, a bounded number of them at a time."""
+
+    def counted(language: str) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(waiting.pop(language)), return_counts=True)
+        return pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(values), pa.string()), "gram": values.view(np.int64), "n": counts})
+
+    waiting: dict[str, list[np.ndarray]] = {}
+    held = 0
     for batch in batches:
-        by_language: dict[str, list[np.ndarray]] = {}
         for language, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1)), strict=True):
-            by_language.setdefault(language, []).append(character_ngrams(text))
-        for language, grams in by_language.items():
-            values, counts = np.unique(np.concatenate(grams), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(values), pa.string()), "gram": values.view(np.int64), "n": counts})
+            grams = character_ngrams(text)
+            waiting.setdefault(language, []).append(grams)
+            held += len(grams)
+            if held > _TOGETHER:
+                yield from map(counted, list(waiting))
+                held = 0
+    yield from map(counted, list(waiting))
 
 
 def learn(texts: DataFrame, min_share: float = 1e-5, rival: float = 0.5) -> SlicedFilter:

@@ -100,20 +100,21 @@ def _measure(words: int):
     """Per document its set size and identity; then, per task, its token counts by hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _RANGE_BITS, np.int64)
+        counts = np.zeros(1 << _RANGE_BITS, np.uint8)
         for batch in batches:
             sizes, identities, profiles = [], [], []
             for text in byte_texts(batch.column(1)):
                 tokens = token_set(text, words)
-                np.add.at(counts, (tokens >> np.uint64(64 - _RANGE_BITS)).astype(np.int64), 1)
+                ranges = (tokens >> np.uint64(64 - _RANGE_BITS)).astype(np.int64)
+                counts[ranges] += counts[ranges] < 255
                 sizes.append(len(tokens))
                 identities.append(set_identity(tokens) if len(tokens) else None)
                 held = np.bincount((tokens % np.uint64(_PROFILE)).astype(np.int64), minlength=_PROFILE)
                 profiles.append(np.minimum(held, np.iinfo(np.int16).max).astype(np.int16))
             yield _measured_rows(batch.column(0), sizes, identities, profiles)
-        parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << _SEGMENT_BITS)
-        none = [None] * len(parts)
-        yield _measured_rows(none, none, none, none, list(range(len(parts))), [x.tobytes() for x in parts])
+        for segment, part in enumerate(counts.reshape(-1, 1 << _SEGMENT_BITS)):
+            if part.any():
+                yield _measured_rows([None], [None], [None], [None], [segment], [part.tobytes()])
 
     return run
 
