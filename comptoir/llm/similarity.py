@@ -14,10 +14,12 @@ Sets that share an index entry are compared exactly. Exact copies count as one
 set. To connect a large group of near copies without comparing all its pairs,
 every set is first compared with the smallest set of each entry; then only
 pairs that share an entry and are still in different components are compared.
-What remains apart has no link, so the components are exact.
+What remains apart has no link, so the components are exact. Each entry also says
+how large a similar set can be, given the tokens that come before it in the set, so
+that texts which have much in common but too little to be linked form no pairs.
 
 Most sets that share an entry share little else. Each set therefore has a
-profile, its number of tokens in each of 128 hash classes. The smaller count of
+profile, its number of tokens in each of 512 hash classes. The smaller count of
 each class bounds what two sets can have in common, and only pairs within reach
 of the threshold have their texts read for the exact comparison.
 """
@@ -41,9 +43,11 @@ from comptoir.sources.warehouse import stored
 # of tokens depends on them, never the result; each range costs one broadcast bit.
 _RANGE_BITS = 24
 _SEGMENT_BITS = 16
-_PROFILE = 128
+_PROFILE = 512
 # Index entries that a task gathers before it deals them to buckets.
 _FLUSH = 2_000_000
+# Sets whose sizes differ by about 3 % are in one band (the logarithm of the ratio).
+_BAND = 0.03
 
 
 def token_set(text: bytes | None, words: int) -> np.ndarray:
@@ -62,17 +66,21 @@ def allowed_losses(size: int, percent: int) -> int:
     return size - -(-size * percent // 100)
 
 
-def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes to index a set by, so that similar, unequal sets share one.
+def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes to index a set by, so that similar, unequal sets share one, and how large a similar set can be there.
 
-    ``tokens`` is sorted; ``frequent`` says which of them are.
+    ``tokens`` is sorted; ``frequent`` says which of them are. If an entry is the
+    first that two sets share, they can't have the tokens before it in common. What
+    is left bounds the size of the other set.
     """
-    if len(tokens) * 100 // percent == len(tokens):
-        return tokens[:0]  # no larger or smaller set can be similar
-    losses = allowed_losses(len(tokens), percent)
+    size = len(tokens)
+    if size * 100 // percent == size:
+        return tokens[:0], np.empty(0, np.int64)  # no larger or smaller set can be similar
+    losses = allowed_losses(size, percent)
     rare, common = tokens[~frequent], tokens[frequent]
+    left = size - np.arange(min(len(rare), losses + 1))
     if len(rare) > losses:
-        return rare[: losses + 1]
+        return rare[: losses + 1], left * (100 + percent) // percent - size
     needed = losses + 1 - len(rare)
     # Similar sets must use the same classes. Their sizes differ by at most one
     # band, so each set is indexed for its own band and the next.
@@ -90,10 +98,12 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.
         while (same := held[step:] == held[:-step]).any():
             entries.append(mix(mix(token[:-step][same] + np.uint64(k)) + token[step:][same]))
             step += 1
-    return np.concatenate(entries)
+    found = np.concatenate(entries)
+    left = np.append(left, np.full(len(found) - len(rare), size - len(rare)))
+    return found, left * (100 + percent) // percent - size
 
 
-_MEASURED = "doc_id long, n_shingles long, set_id long, profile array<short>, segment int, counts binary"
+_MEASURED = "doc_id long, n_shingles long, set_id long, profile array<byte>, segment int, counts binary"
 
 
 def _measure(words: int):
@@ -110,7 +120,7 @@ def _measure(words: int):
                 sizes.append(len(tokens))
                 identities.append(set_identity(tokens) if len(tokens) else None)
                 held = np.bincount((tokens % np.uint64(_PROFILE)).astype(np.int64), minlength=_PROFILE)
-                profiles.append(np.minimum(held, np.iinfo(np.int16).max).astype(np.int16))
+                profiles.append(np.minimum(held, np.iinfo(np.int8).max).astype(np.int8))
             yield _measured_rows(batch.column(0), sizes, identities, profiles)
         for segment, part in enumerate(counts.reshape(-1, 1 << _SEGMENT_BITS)):
             if part.any():
@@ -125,7 +135,7 @@ def _measured_rows(ids, sizes, identities, profiles, segments=None, counts=None)
         "doc_id": pa.array(ids, pa.int64()),
         "n_shingles": pa.array(sizes, pa.int64()),
         "set_id": pa.array(identities, pa.int64()),
-        "profile": pa.array(profiles, pa.list_(pa.int16())),
+        "profile": pa.array(profiles, pa.list_(pa.int8())),
         "segment": pa.array(segments or none, pa.int32()),
         "counts": pa.array(counts or none, pa.binary()),
     }
@@ -144,46 +154,58 @@ def _frequent_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _index(words: int, percent: int, marks: bytes, buckets: int):
-    """Blocks of (entry, set, size) for all sets; copies that a task sees again are left out."""
+    """Blocks of (entry, set, size, reach) for all sets; copies that a task sees again are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.unpackbits(np.frombuffer(marks, np.uint8)).view(bool)
         seen: set[int] = set()
-        entries, sets, sizes, held = [], [], [], 0
+        entries, sets, sizes, reaches, held = [], [], [], [], 0
         for batch in batches:
             for text in byte_texts(batch.column(0)):
                 tokens = token_set(text, words)
                 if not len(tokens) or (identity := set_identity(tokens)) in seen:
                     continue
                 seen.add(identity)
-                own = index_entries(tokens, frequent[(tokens >> np.uint64(64 - _RANGE_BITS)).astype(np.int64)], percent)
+                own, reach = index_entries(tokens, frequent[(tokens >> np.uint64(64 - _RANGE_BITS)).astype(np.int64)], percent)
                 entries.append(own)
                 sets.append(np.full(len(own), identity))
                 sizes.append(np.full(len(own), len(tokens), np.int32))
+                reaches.append(reach.astype(np.int32))
                 held += len(own)
                 if held > _FLUSH:
-                    yield block(entries, sets, sizes)
-                    entries, sets, sizes, held = [], [], [], 0
+                    yield block(entries, sets, sizes, reaches)
+                    entries, sets, sizes, reaches, held = [], [], [], [], 0
         if held:
-            yield block(entries, sets, sizes)
+            yield block(entries, sets, sizes, reaches)
 
-    def block(entries, sets, sizes):
+    def block(entries, *columns):
         entry = np.concatenate(entries)
-        at = entry % np.uint64(buckets)
-        return deal(at, buckets, entry=signed(entry), set_id=np.concatenate(sets), size=np.concatenate(sizes))
+        sets, sizes, reaches = map(np.concatenate, columns)
+        return deal(entry % np.uint64(buckets), buckets, entry=signed(entry), set_id=sets, size=sizes, reach=reaches)
 
     return run
 
 
 def _shared_entries(table: pa.Table) -> pa.Table:
-    """Of one bucket, the entries that two or more different sets have, with these sets and their smallest set."""
-    entry, sets, size = (gathered(table, c) for c in ("entry", "set_id", "size"))
+    """Of one bucket, the entries that two or more different sets have, with these sets and their smallest set.
+
+    A set stays with an entry only if another set there is small enough for it.
+    """
+    entry, sets, size, reach = (gathered(table, c) for c in ("entry", "set_id", "size", "reach"))
     order = np.lexsort((sets, entry))
-    entry, sets, size = entry[order], sets[order], size[order]
-    new = np.ones(len(entry), bool)
-    new[1:] = (entry[1:] != entry[:-1]) | (sets[1:] != sets[:-1])
-    entry, sets, size = entry[new], sets[new], size[new]
-    first = np.flatnonzero(np.append(True, entry[1:] != entry[:-1])[: len(entry)])
+    order = order[_changes(entry[order]) | _changes(sets[order])]
+    for _ in range(2):  # what is dropped first may have been the last partner of others
+        first = np.flatnonzero(_changes(entry[order]))
+        group = np.cumsum(_changes(entry[order])) - 1
+        own = size[order]
+        by_size = np.lexsort((own, group))
+        smallest = own[by_size][first]
+        second = own[by_size][np.minimum(first + 1, len(own) - 1)] if len(own) else own
+        alone = np.diff(np.append(first, len(own))) < 2
+        partner = np.where(own > smallest[group], smallest[group], second[group])
+        order = order[~alone[group] & (partner <= reach[order])]
+    entry, sets, size, reach = entry[order], sets[order], size[order], reach[order]
+    first = np.flatnonzero(_changes(entry))
     lengths = np.diff(np.append(first, len(entry)))
     shared = np.repeat(lengths > 1, lengths)
     hub = np.repeat(first, lengths)
@@ -192,12 +214,19 @@ def _shared_entries(table: pa.Table) -> pa.Table:
             "entry": entry[shared],
             "set_id": sets[shared],
             "size": size[shared].astype(np.int64),
+            "reach": reach[shared].astype(np.int64),
             "hub_id": sets[hub][shared],
             "hub_size": size[hub][shared].astype(np.int64),
+            "hub_reach": reach[hub][shared].astype(np.int64),
         }
     )
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """True where a value differs from the one before it, and at the first."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 def _token_rows(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,19 +258,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     measured = stored(texts.mapInArrow(_measure(words), _MEASURED), "sets")
     rows = measured.where("segment IS NULL").select("doc_id", "n_shingles", "set_id")
     segments = measured.where("segment IS NOT NULL").select("segment", "counts").repartition("segment")
-    marks = b"".join(
-        bytes(x.marks)
-        for x in sorted(segments.mapInArrow(_frequent_ranges, "segment int, marks binary").collect())
-    ) or bytes((1 << _RANGE_BITS) // 8)
+    found = {x.segment: bytes(x.marks) for x in segments.mapInArrow(_frequent_ranges, "segment int, marks binary").collect()}
+    marks = b"".join(found.get(k, bytes((1 << _SEGMENT_BITS) // 8)) for k in range(1 << _RANGE_BITS - _SEGMENT_BITS))
 
     buckets = bucket_count(spark)
     blocks = texts.select("text").mapInArrow(
         _index(words, percent, marks, buckets),
-        "bucket int, entry array<long>, set_id array<long>, size array<int>",
+        "bucket int, entry array<long>, set_id array<long>, size array<int>, reach array<int>",
     )
     shared = stored(
         blocks.groupBy("bucket").applyInArrow(
-            _shared_entries, "entry long, set_id long, size long, hub_id long, hub_size long"
+            _shared_entries, "entry long, set_id long, size long, reach long, hub_id long, hub_size long, hub_reach long"
         ),
         "shared-entries",
     )
@@ -254,10 +281,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     compare = partial(_similar, sets=sets, texts=texts, words=words, percent=percent)
 
-    to_hubs = shared.where("set_id != hub_id").select("set_id", "size", F.col("hub_id").alias("other_id"), F.col("hub_size").alias("other_size"))
+    to_hubs = shared.where("set_id != hub_id AND hub_size <= reach AND size <= hub_reach").select(
+        "set_id", "size", F.col("hub_id").alias("other_id"), F.col("hub_size").alias("other_size")
+    )
     links = compare(to_hubs)
     labels = component_labels(links, "set_id", "other_id")
-    apart = _pairs_apart(shared, labels)
+    apart = _pairs_apart(shared, labels, percent)
     links = links.unionByName(compare(apart))
     labels = component_labels(links, "set_id", "other_id").withColumnRenamed("node", "set_id")
 
@@ -303,7 +332,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
     pairs = stored(
         pairs.join(profiles, "set_id")
         .join(_as_other(profiles), "other_id")
-        .where(F.expr("exists(profile, x -> x = 32767)") | (_share(at_most, F.col("size"), F.col("other_size"), percent)))
+        .where(F.expr("exists(profile, x -> x = 127)") | (_share(at_most, F.col("size"), F.col("other_size"), percent)))
         .select("set_id", "other_id"),
         "close-pairs",
     )
@@ -337,16 +366,33 @@ def _as_other(table: DataFrame) -> DataFrame:
     return table.toDF(*(f"other_{c.removeprefix('set_')}" for c in table.columns))
 
 
-def _pairs_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of sets that share an entry and are in different components so far."""
+def _pairs_apart(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that share an entry, may be similar by their sizes and reach, and are in different components so far.
+
+    Sets are dealt to bands by size, and each looks only into the bands of smaller
+    sets that it can reach. Texts of one template that differ too much reach none, so
+    they form no pairs, however many there are.
+    """
     labels = labels.withColumnRenamed("node", "set_id")
     placed = (
-        shared.select("entry", "set_id", "size")
+        shared.select("entry", "set_id", "size", "reach")
         .join(labels, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     placed = stored(placed, "placed")
     mixed = placed.groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     placed = stored(placed.join(mixed.select("entry"), "entry", "left_semi"), "mixed-entries")
-    other = placed.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("component", "size")), F.col("set_id").alias("other_id"))
-    return placed.join(other, "entry").where("component < other_component").select("set_id", "size", "other_id", "other_size")
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / F.lit(_BAND))
+
+    least, most = F.ceil(F.col("size") * percent / 100), F.least("size", "reach")
+    asking = placed.where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(most))))
+    other = placed.select("entry", band(F.col("size")).alias("band"), *(F.col(c).alias(f"other_{c}") for c in ("component", "size", "reach")), F.col("set_id").alias("other_id"))
+    fits = (
+        (F.col("other_size") <= F.col("reach"))
+        & (F.col("size") <= F.col("other_reach"))
+        & (F.struct("other_size", "other_id") < F.struct("size", "set_id"))
+        & (F.col("component") != F.col("other_component"))
+    )
+    return asking.join(other, ["entry", "band"]).where(fits).select("set_id", "size", "other_id", "other_size")

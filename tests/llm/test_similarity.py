@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from comptoir.llm import similarity
 from comptoir.llm.similarity import index_entries, near_duplicates
 
 
@@ -77,5 +78,28 @@ def test_small_sets_share_an_entry_with_sets_that_hold_them():
     for marks in range(32):
         frequent = np.array([marks >> k & 1 for k in range(5)], bool)
         for k in range(5):
-            smaller = index_entries(np.delete(tokens, k), np.delete(frequent, k), 80)
-            assert np.intersect1d(smaller, index_entries(tokens, frequent, 80)).size
+            smaller, reach = index_entries(np.delete(tokens, k), np.delete(frequent, k), 80)
+            larger, other_reach = index_entries(tokens, frequent, 80)
+            _, i, j = np.intersect1d(smaller, larger, return_indices=True)
+            assert ((reach[i] >= 5) & (other_reach[j] >= 4)).any()
+
+
+def test_texts_of_one_template_form_no_pairs(spark):
+    """Texts made up for the test that share 170 of 200 words: alike, but not enough to be linked."""
+    shared = [f"t{k}" for k in range(170)]
+    rows = [(d, " ".join(shared + [f"own{d}-{k}" for k in range(30)])) for d in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    compared = []
+    original = similarity._similar
+
+    def counting(pairs, **options):
+        compared.append(pairs.count())
+        return original(pairs, **options)
+
+    similarity._similar = counting
+    try:
+        found = similarity.near_duplicates(documents).collect()
+    finally:
+        similarity._similar = original
+    assert all(x.component_id == x.doc_id for x in found)
+    assert sum(compared) <= len(rows)
