@@ -103,3 +103,23 @@ def test_texts_of_one_template_form_no_pairs(spark):
         similarity._similar = original
     assert all(x.component_id == x.doc_id for x in found)
     assert sum(compared) <= len(rows)
+
+
+def test_similar_sets_meet_at_an_entry_that_lets_them():
+    """Pairs at the threshold, whichever tokens are frequent, share an entry whose reach covers both sizes."""
+    random_ = np.random.default_rng(8)
+    for _ in range(3000):
+        common = int(random_.integers(4, 400))
+        extra = common * 100 // 80 - common
+        own = int(random_.integers(0, extra + 1))
+        tokens = random_.integers(0, 1 << 63, common + extra).astype(np.uint64)
+        frequent = random_.random(len(tokens)) < random_.choice([0, 0.3, 0.9, 1])
+        if own == 0 == extra:
+            continue
+        sides = []
+        for mine in (np.r_[:common, common : common + own], np.r_[:common, common + own : common + extra]):
+            mine = mine[np.argsort(tokens[mine])]
+            sides.append((len(mine), *index_entries(tokens[mine], frequent[mine], 80)))
+        (size, entries, reach), (other_size, other_entries, other_reach) = sides
+        _, i, j = np.intersect1d(entries, other_entries, return_indices=True)
+        assert ((reach[i] >= other_size) & (other_reach[j] >= size)).any()
