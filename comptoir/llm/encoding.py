@@ -1,8 +1,10 @@
 """Byte-pair encoding in which text shared by documents is encoded only once.
 
 Texts are cut into chunks where a rolling hash of the last bytes has a certain
-value, so the same passage is cut alike wherever it stands. Each distinct chunk is
-encoded once, and a text's tokens are put together from those of its chunks.
+value, so the same passage is cut alike wherever it stands. Texts go to the task of
+their smallest chunk (by a hash), where texts that share much meet. There each
+distinct chunk is encoded once, and a text's tokens are put together from those of
+its chunks. Only texts are shuffled, each of a group of copies once per task.
 
 Tokens near a cut may be wrong, as the tokenizer saw no text beyond it. So the text
 around a cut is encoded again, from a place before it where a word is known to
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from comptoir.llm.hashing import mix
-from comptoir.operators.lookups import look_up
+from comptoir.operators.lookups import SHARES, busy_keys
 from comptoir.sources.warehouse import stored
 
 # A chunk has about 2**_CUT_BITS bytes, and at least _SHORTEST unless it ends the text.
@@ -37,9 +39,9 @@ _PIECE = 1 << 20
 _REACH = 48
 # The tokenizer looks at most this many bytes beyond a word to find where it ends.
 _LOOK_AHEAD = 8
-# Chunks that are encoded in one call, and tokens that are handed on at once.
+# Chunks that are encoded in one call, and the bytes of chunks whose tokens a task remembers before it starts anew.
 _TOGETHER = 256
-_FLUSH = 1 << 20
+_REMEMBERED = 1 << 26
 
 _ROLL = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -72,39 +74,39 @@ def cut_text(text: bytes) -> list[bytes]:
     return [*chunks, text[last:]] if text else []
 
 
-def _chunks(with_text: bool):
-    """Rows of the chunks of each text: their places, or with ``with_text`` each chunk once per task."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text that a task sees first, its key and the smallest key of its chunks."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        keys, groups = [], []
+        for key, text in _new_texts(batch, seen):
+            keys.append(key)
+            groups.append(min(map(_key, cut_text(text))))
+        yield pa.RecordBatch.from_pydict({"text_key": pa.array(keys, pa.binary()), "chunk": pa.array(groups, pa.binary())})
+
+
+def _new_texts(batch: pa.RecordBatch, seen: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
+        if key not in seen:
+            seen.add(key)
+            yield key, text.as_py()
+
+
+def _dealt(busy: set[bytes], shares: int):
+    """Each text that a task sees first, with the group of texts it is encoded with; busy groups are split."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        known: set[bytes] = set()
         for batch in batches:
-            texts, places, keys, contents, held = [], [], [], [], 0
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
-                if key in seen:
-                    continue
-                seen.add(key)
-                for place, chunk in enumerate(cut_text(text.as_py() or b"")):
-                    own = _key(chunk)
-                    if with_text:
-                        if own in known:
-                            continue
-                        known.add(own)
-                        contents.append(chunk)
-                        held += len(chunk)
-                    else:
-                        texts.append(key)
-                        places.append(place)
-                    keys.append(own)
-                if held > 8 * _FLUSH:
-                    yield pa.RecordBatch.from_pydict({"chunk": keys, "content": pa.array(contents, pa.binary())})
-                    keys, contents, held = [], [], 0
-            if with_text:
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array(keys, pa.binary()), "content": pa.array(contents, pa.binary())})
-            else:
-                yield pa.RecordBatch.from_pydict(
-                    {"text_key": pa.array(texts, pa.binary()), "place": pa.array(places, pa.int32()), "chunk": pa.array(keys, pa.binary())}
-                )
+            keys, groups, texts = [], [], []
+            for key, text in _new_texts(batch, seen):
+                chunk = min(map(_key, cut_text(text)))
+                keys.append(key)
+                groups.append(_key(chunk + bytes([key[0] % shares])) if chunk in busy else chunk)
+                texts.append(text)
+            yield pa.RecordBatch.from_pydict(
+                {"text_key": pa.array(keys, pa.binary()), "group": pa.array(groups, pa.binary()), "text": pa.array(texts, pa.binary())}
+            )
 
     return run
 
@@ -205,58 +207,41 @@ class Joiner:
         return np.concatenate([*self.certain, *rest]) if self.certain or rest else np.empty(0, self.words.kind)
 
 
-def _encode_chunks(definition: str):
-    """The tokens of each distinct chunk, and a bit for each token that begins a word."""
+def _encode_texts(definition: str):
+    """The tokens of each distinct text; a chunk that was encoded before is not encoded again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(definition)
         seen: set[bytes] = set()
-        for batch in batches:
-            for start in range(0, batch.num_rows, _TOGETHER):
-                part = batch.slice(start, _TOGETHER).to_pydict()
-                new = {k: x for k, x in zip(part["chunk"], part["content"], strict=True) if k not in seen}
-                seen.update(new)
-                found = words.encode(list(new.values()))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "chunk": pa.array(list(new), pa.binary()),
-                        "ids": pa.array([x.tobytes() for x, _ in found], pa.binary()),
-                        "begins": pa.array([np.packbits(x).tobytes() for _, x in found], pa.binary()),
-                    }
-                )
-
-    return run
-
-
-def _join_chunks(definition: str):
-    """The tokens of each text, from rows sorted by text and place."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(definition)
-        key, joiner, keys, found = None, None, [], []
-
-        def rows():
-            kind = pa.list_(pa.int32())
-            return pa.RecordBatch.from_pydict(
-                {"text_key": pa.array(keys, pa.binary()), "ids": pa.array([x.astype(np.int32) for x in found], kind)}
-            )
+        known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        held = 0
+
+        def encoded(texts: dict[bytes, list[bytes]]) -> pa.RecordBatch:
+            nonlocal held
+            new = {chunk: None for chunks in texts.values() for chunk in chunks if chunk not in known}
+            known.update(zip(new, words.encode(list(new)), strict=True))
+            held += sum(map(len, new))
+            found = []
+            for chunks in texts.values():
+                joiner = Joiner(words)
+                for chunk in chunks:
+                    joiner.add(*known[chunk])
+                found.append(joiner.finish().astype(np.int32))
+            if held > _REMEMBERED:
+                known.clear()
+                held = 0
+            return pa.RecordBatch.from_pydict({"text_key": pa.array(list(texts), pa.binary()), "ids": pa.array(found, pa.list_(pa.int32()))})
 
         for batch in batches:
-            for own, ids, begins in zip(*(batch.column(k) for k in range(3)), strict=True):
-                if (own := own.as_py()) != key:
-                    if joiner:
-                        keys.append(key)
-                        found.append(joiner.finish())
-                        if sum(map(len, found[-_TOGETHER:])) > _FLUSH or len(found) == _TOGETHER:
-                            yield rows()
-                            keys, found = [], []
-                    key, joiner = own, Joiner(words)
-                ids = np.frombuffer(ids.as_buffer(), words.kind)
-                joiner.add(ids, np.unpackbits(np.frombuffer(begins.as_buffer(), np.uint8), count=len(ids)).view(bool))
-        if joiner:
-            keys.append(key)
-            found.append(joiner.finish())
-            yield rows()
+            waiting, chunks = {}, 0
+            for key, text in _new_texts(batch, seen):
+                waiting[key] = cut_text(text)
+                chunks += len(waiting[key])
+                if chunks >= _TOGETHER:
+                    yield encoded(waiting)
+                    waiting, chunks = {}, 0
+            if waiting:
+                yield encoded(waiting)
 
     return run
 
@@ -274,13 +259,10 @@ def encode_texts(texts: DataFrame, definition: str) -> DataFrame:
     if settings["normalizer"] or (settings["pre_tokenizer"] or {}).get("type") != "ByteLevel" or settings["pre_tokenizer"]["add_prefix_space"]:
         raise ValueError("the tokenizer must be byte-level, without a normalizer or an added space")
     keyed = texts.select(text_key(F.col("text")).alias("text_key"), F.col("text").cast("string")).where("text != ''")
-    places = keyed.mapInArrow(_chunks(False), "text_key binary, place int, chunk binary").distinct()
-    places = stored(places, "chunk-places")
-    chunks = keyed.mapInArrow(_chunks(True), "chunk binary, content binary").repartition("chunk")
-    encoded = chunks.mapInArrow(_encode_chunks(definition), "chunk binary, ids binary, begins binary")
-    joined = look_up(places, encoded, ["chunk"], spread_by=["text_key", "place"], how="inner")
-    ordered = joined.repartition("text_key").sortWithinPartitions("text_key", "place").select("text_key", "ids", "begins")
-    return ordered.mapInArrow(_join_chunks(definition), "text_key binary, ids array<int>")
+    groups = stored(keyed.mapInArrow(_groups, "text_key binary, chunk binary").distinct(), "text-groups")
+    busy = {bytes(x.chunk) for x in busy_keys(groups, ["chunk"]).collect()}
+    dealt = keyed.mapInArrow(_dealt(busy, SHARES), "text_key binary, group binary, text binary").repartition("group")
+    return dealt.select("text_key", "text").mapInArrow(_encode_texts(definition), "text_key binary, ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:

@@ -12,11 +12,12 @@ then share one near their start, so only a prefix of each set is indexed:
 
 Sets that share an index entry are compared exactly. Exact copies count as one
 set. To connect a large group of near copies without comparing all its pairs,
-every set is first compared with the smallest set of each entry; then only
-pairs that share an entry and are still in different components are compared.
-What remains apart has no link, so the components are exact. Each entry also says
-how large a similar set can be, given the tokens that come before it in the set, so
-that texts which have much in common but too little to be linked form no pairs.
+every set is first compared with one set of each entry, and with others drawn
+anew while many pairs are in different components; then all pairs that share an
+entry and are still in different components are compared. What remains apart has
+no link, so the components are exact. Each entry also says how large a similar set
+can be, given the tokens that come before it in the set, so that texts which have
+much in common but too little to be linked form no pairs.
 
 Most sets that share an entry share little else. Each set therefore has a
 profile, its number of tokens in each of 512 hash classes. The smaller count of
@@ -48,6 +49,8 @@ _PROFILE = 512
 _FLUSH = 2_000_000
 # Sets whose sizes differ by about 3 % are in one band (the logarithm of the ratio).
 _BAND = 0.03
+# How often sets are compared with one drawn from each entry, while many pairs are still apart.
+_HUB_ROUNDS = 2
 
 
 def token_set(text: bytes | None, words: int) -> np.ndarray:
@@ -286,8 +289,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     links = compare(to_hubs)
     labels = component_labels(links, "set_id", "other_id")
-    apart = _pairs_apart(shared, labels, percent)
-    links = links.unionByName(compare(apart))
+    mixed = _mixed_entries(shared, labels)
+    for attempt in range(_HUB_ROUNDS):
+        if _count_apart(mixed) <= mixed.count():
+            break
+        links = stored(links.unionByName(compare(_pairs_with_hubs(mixed, attempt))), "links")
+        labels = component_labels(links, "set_id", "other_id")
+        mixed = _mixed_entries(shared, labels)
+    links = links.unionByName(compare(_pairs_apart(mixed, percent)))
     labels = component_labels(links, "set_id", "other_id").withColumnRenamed("node", "set_id")
 
     groups = sets.drop("profile").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -366,22 +375,43 @@ def _as_other(table: DataFrame) -> DataFrame:
     return table.toDF(*(f"other_{c.removeprefix('set_')}" for c in table.columns))
 
 
-def _pairs_apart(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets that share an entry, may be similar by their sizes and reach, and are in different components so far.
-
-    Sets are dealt to bands by size, and each looks only into the bands of smaller
-    sets that it can reach. Texts of one template that differ too much reach none, so
-    they form no pairs, however many there are.
-    """
-    labels = labels.withColumnRenamed("node", "set_id")
+def _mixed_entries(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The index entries whose sets are in different components so far, with each set's component."""
     placed = (
         shared.select("entry", "set_id", "size", "reach")
-        .join(labels, "set_id", "left")
+        .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     placed = stored(placed, "placed")
     mixed = placed.groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    placed = stored(placed.join(mixed.select("entry"), "entry", "left_semi"), "mixed-entries")
+    return stored(placed.join(mixed.select("entry"), "entry", "left_semi"), "mixed-entries")
+
+
+def _count_apart(mixed: DataFrame) -> int:
+    """How many pairs share an entry and are in different components."""
+    parts = mixed.groupBy("entry", "component").agg(F.count("*").cast("double").alias("n"))
+    entries = parts.groupBy("entry").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return int(entries.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def _pairs_with_hubs(mixed: DataFrame, attempt: int) -> DataFrame:
+    """Each set with one other of each of its entries, drawn anew in each attempt, if that is in another component."""
+    drawn = F.min_by(F.struct("set_id", "size", "reach", "component"), F.xxhash64("set_id", "entry", F.lit(attempt)))
+    hubs = mixed.groupBy("entry").agg(drawn.alias("hub"))
+    return (
+        mixed.join(hubs, "entry")
+        .where("component != hub.component AND hub.size <= reach AND size <= hub.reach")
+        .select("set_id", "size", F.col("hub.set_id").alias("other_id"), F.col("hub.size").alias("other_size"))
+    )
+
+
+def _pairs_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that share an entry, may be similar by their sizes and reach, and are in different components so far.
+
+    Sets are dealt to bands by size, and each looks only into the bands of smaller
+    sets that it can reach. Texts of one template that differ too much reach none, so
+    they form no pairs, however many there are.
+    """
 
     def band(size: Column) -> Column:
         return F.floor(F.log(size) / F.lit(_BAND))
