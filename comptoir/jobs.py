@@ -10,6 +10,7 @@ lazy DataFrame for the caller to collect or write.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,28 @@ from comptoir.operators import sampling
 from comptoir.plans import (
     analytics,
     cleaning,
+    erasure,
     history,
     identity,
     incremental,
     models,
     profiling,
+    publication,
     reconciliation,
     refresh,
     reports,
+    restatements,
     star,
 )
 from comptoir.plans.pipeline import Pipeline
-from comptoir.schemas import CLIENT_COLUMNS, STAGING_CLIENTS, STAGING_TRANSACTIONS
+from comptoir.schemas import (
+    CLEAN_CLIENTS,
+    CLIENT_COLUMNS,
+    DIM_CLIENT,
+    STAGING_CLIENTS,
+    STAGING_TRANSACTIONS,
+    TRANSACTION_COLUMNS,
+)
 from comptoir.sources import csv_files, exports, staging
 from comptoir.sources.warehouse import Warehouse
 
@@ -162,13 +173,14 @@ def dedup_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed, cleaned, deduplicated clients."""
-    return _clients(spark, source_dir).clean_clients
+    """Typed, cleaned, deduplicated clients, written as ``staging_clients_clean``."""
+    return Warehouse.fresh(spark).write(CLEAN_CLIENTS, _clients(spark, source_dir).clean_clients)
 
 
 def rejected_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every staged client row that is not a clean client, with its first reason."""
-    return cleaning.rejected_clients(_clients(spark, source_dir).classified_clients)
+    """Every staged client row that is not a clean client, with its first reason, written as the client quarantine."""
+    rejects = cleaning.rejected_clients(_clients(spark, source_dir).classified_clients)
+    return Warehouse.fresh(spark).write(refresh.CLIENT_REJECTS, rejects)
 
 
 def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,8 +195,9 @@ def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every staged transaction row that gives no fact row, with its first reason (written as quarantine)."""
-    return cleaning.rejected_transactions(_layers(spark, source_dir).classified_transactions)
+    """Every staged transaction row that gives no fact row, with its first reason, written as the transaction quarantine."""
+    rejects = cleaning.rejected_transactions(_pipeline(spark, source_dir).classified_transactions)
+    return Warehouse.fresh(spark).write(refresh.TRANSACTION_REJECTS, rejects)
 
 
 def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,8 +231,8 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The client dimension."""
-    return _clients(spark, source_dir).dim_client
+    """The client dimension, written as ``dim_client``."""
+    return Warehouse.fresh(spark).write(DIM_CLIENT, _clients(spark, source_dir).dim_client)
 
 
 def distinct_branches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,6 +386,19 @@ def branch_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.branch_ranking(_pipeline(spark, source_dir).fact_rows)
 
 
+def warehouse_reports(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
+    """Store the star and the ten reports built from it at ``place`` (a fresh folder if not given); one row per report."""
+    wh = Warehouse(spark, place) if place else Warehouse.fresh(spark, "reports")
+    publication.store_star(_pipeline(spark, source_dir), wh)
+    return publication.store_reports(wh)
+
+
+def monthly_restatements(spark: SparkSession, source_dir: str, delay_days: int = 5) -> DataFrame:
+    """Each month as published ``delay_days`` days after its end against the month as known today."""
+    p = _pipeline(spark, source_dir)
+    return restatements.monthly_restatements(p.staged_transactions, p.client_status, p.dim_date, delay_days)
+
+
 # --------------------------------------------------------------------------- further analytics
 
 
@@ -519,6 +545,26 @@ def client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.client_history(_pipeline(spark, source_dir).staged_clients)
 
 
+def transaction_client_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with its client's town and segment in force on its date, and the segment of today."""
+    p = _pipeline(spark, source_dir)
+    busy = cleaning.busy_clients(p.staged_transactions, "client_id")
+    return history.details_in_force(p.fact_rows, history.client_history(p.staged_clients), p.dim_client, busy)
+
+
+def repeated_payments(spark: SparkSession, source_dir: str, days: int = 3) -> DataFrame:
+    """Payments probably booked twice: the same client, type, channel and amount within ``days`` days."""
+    return analytics.repeated_payments(_pipeline(spark, source_dir).fact_rows, days)
+
+
+def export_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every column of both raw exports as received."""
+    clients = profiling.column_profile(exports.client_export(spark, source_dir), exports.CLIENT_EXPORT, CLIENT_COLUMNS)
+    return clients.unionByName(
+        profiling.column_profile(exports.transaction_export(spark, source_dir), exports.TRANSACTION_EXPORT, TRANSACTION_COLUMNS)
+    )
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves between segments across successive versions of client details."""
     return history.segment_migration(history.client_history(_pipeline(spark, source_dir).staged_clients))
@@ -535,6 +581,12 @@ def file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.file_reconciliation(p.flagged_transactions, p.classified_transactions)
 
 
+def rejected_clients_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client file: received, quarantined and rejected rows by reason, and rows that became a client."""
+    p = _clients(spark, source_dir)
+    return reconciliation.client_file_reconciliation(p.flagged_clients, p.classified_clients)
+
+
 def reject_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected rows per table and reason with their share of the rows received."""
     p = _pipeline(spark, source_dir)
@@ -577,3 +629,29 @@ def backfill_month(spark: SparkSession, source_dir: str, year: int = 2024, month
     wh = Warehouse.fresh(spark)
     refresh.build_layers(p, wh)
     return incremental.backfill_month(p.classified_transactions, refresh.current(wh), year, month)
+
+
+def incremental_fact_changes(
+    spark: SparkSession,
+    source_dir: str,
+    cutoffs: Sequence[dt.datetime] = (dt.datetime(2025, 1, 1), dt.datetime(2025, 7, 1), dt.datetime(2026, 1, 1)),
+) -> DataFrame:
+    """The transaction ids that each incremental run added, changed or removed.
+
+    One run per cutoff loads the files complete by then; a last one loads the rest.
+    """
+    clients, txns = exports.client_export(spark, source_dir), exports.transaction_export(spark, source_dir)
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "incremental"), log_changes=True)
+    execution, version = F.lit(None).cast("int"), 0
+    for number, cutoff in enumerate([*cutoffs, None], 1):
+        before, version = version, loader.run(clients, txns, cutoff, complete=True)
+        if version != before:
+            execution = F.when(F.col("version") == version, number).otherwise(execution)
+    return loader.changes().select(execution.alias("execution"), "transaction_id", "changement")
+
+
+def client_erasure(spark: SparkSession, source_dir: str, numbers: Sequence[int] = (1, 10)) -> DataFrame:
+    """Refresh a warehouse, erase the persons behind client ``numbers`` from all its tables, and count the rows per table."""
+    wh = Warehouse.fresh(spark)
+    refresh.build_layers(_pipeline(spark, source_dir), wh)
+    return erasure.erase_clients(wh, numbers)

@@ -441,3 +441,20 @@ def late_arrivals(fact: DataFrame, threshold_days: int = 7) -> DataFrame:
         F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("delai"))).cast("int").alias("delai_median_jours"),
     )
 
+
+
+def repeated_payments(fact: DataFrame, days: int = 3) -> DataFrame:
+    """Payments whose preceding match (same client, type, channel and amount) is at most ``days`` days earlier.
+
+    Failed payments don't count, as they are often tried again. Matching rows are
+    ordered by date, then id, so each payment of a series names the one before it.
+    """
+    match = Window.partitionBy("client_id", "type_transaction", "canal", "montant").orderBy("date_transaction", "transaction_id")
+    rows = fact.where(F.col("statut") != FAILED_STATUS).select(
+        "transaction_id",
+        F.lag("transaction_id").over(match).alias("transaction_id_precedente"),
+        "client_id",
+        "montant",
+        F.datediff("date_transaction", F.lag("date_transaction").over(match)).alias("ecart_jours"),
+    )
+    return rows.where(F.col("ecart_jours") <= days)

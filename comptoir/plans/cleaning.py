@@ -211,6 +211,18 @@ def _clean_transaction_values() -> list[Column]:
     ]
 
 
+def keyed_transactions(staged_transactions: DataFrame) -> DataFrame:
+    """Staged transaction rows as ``brut`` with their parsed id ``tid``; nothing else is cleaned yet."""
+    return staged_transactions.select(
+        _raw_struct(TRANSACTION_COLUMNS), "fichier", "recu_le", parse_id(F.col("transaction_id")).alias("tid")
+    )
+
+
+def newest_first() -> list[Column]:
+    """The order of an id's keyed transaction rows in which the first is the version that counts."""
+    return _version_order(TRANSACTION_COLUMNS)
+
+
 def transaction_versions(staged_transactions: DataFrame, latest_only: bool = False) -> DataFrame:
     """Staged transaction rows ranked within their transaction id (rang_version 1 counts), then cleaned.
 
@@ -219,12 +231,14 @@ def transaction_versions(staged_transactions: DataFrame, latest_only: bool = Fal
     carries raw text once and the cleaning expressions run after it, spread
     over the shuffle's partitions.
     """
-    keyed = staged_transactions.select(
-        _raw_struct(TRANSACTION_COLUMNS), "fichier", "recu_le", parse_id(F.col("transaction_id")).alias("tid")
-    )
     rank = latest_versions if latest_only else rank_versions
-    ranked = rank(keyed, "tid", _version_order(TRANSACTION_COLUMNS))
-    return ranked.select("*", *_clean_transaction_values())
+    ranked = rank(keyed_transactions(staged_transactions), "tid", newest_first())
+    return with_clean_values(ranked)
+
+
+def with_clean_values(keyed: DataFrame) -> DataFrame:
+    """Keyed transaction rows with every column cleaned."""
+    return keyed.select("*", *_clean_transaction_values())
 
 
 def classify_transactions(staged_transactions: DataFrame, status: DataFrame, latest_only: bool = False) -> DataFrame:
@@ -237,10 +251,19 @@ def classify_transactions(staged_transactions: DataFrame, status: DataFrame, lat
     ``latest_only`` these and rows without a transaction id are left out, for
     readers of clean or fact rows.
     """
-    ranked = transaction_versions(staged_transactions, latest_only)
+    busy = busy_clients(staged_transactions)
+    return with_reasons(transaction_versions(staged_transactions, latest_only), status, busy)
+
+
+def busy_clients(staged_transactions: DataFrame, name: str = "_client") -> DataFrame:
+    """The client numbers that hold a large share of all staged transactions."""
+    return busy_keys(staged_transactions.select(parse_id(F.col("client_id")).alias(name)), [name])
+
+
+def with_reasons(ranked: DataFrame, status: DataFrame, busy: DataFrame) -> DataFrame:
+    """Ranked and cleaned transaction rows with the ``motif`` that keeps them out of the fact, if any."""
     asked = ranked.withColumn("_client", F.when(F.col("rang_version") == 1, F.col("cid")))
     known = status.withColumnRenamed("cid", "_client")
-    busy = busy_keys(staged_transactions.select(parse_id(F.col("client_id")).alias("_client")), ["_client"])
     rows = look_up(asked, known, ["_client"], spread_by=["brut", "fichier", "recu_le"], busy=busy).drop("_client")
 
     text_missing = F.lit(False)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.codes import parse_id
+from comptoir.operators.lookups import look_up
 from comptoir.plans.cleaning import normalized_clients
 from comptoir.schemas import CLIENT_COLUMNS, TRANSACTION_COLUMNS
 
@@ -48,6 +49,26 @@ def client_history(staged_clients: DataFrame) -> DataFrame:
     )
 
 
+def details_in_force(fact: DataFrame, history: DataFrame, clients: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """Each fact row with its client's town and segment as they were at the end of the transaction's day.
+
+    A client's few periods travel as one array, so every fact row meets one row and
+    the right period is picked from it. Before the first period, the first one counts.
+    ``busy`` are the client numbers with very many transactions, if known.
+    """
+    period = F.struct("valid_from", "ville", "segment")
+    periods = history.groupBy("client_id").agg(F.sort_array(F.collect_list(period)).alias("_periods"))
+    details = clients.select("client_id", F.col("segment").alias("segment_actuel")).join(periods, "client_id")
+    rows = fact.select("transaction_id", "client_id", "date_transaction")
+    found = look_up(rows, details, ["client_id"], spread_by=["transaction_id"], how="inner", busy=busy)
+    next_day = F.date_add("date_transaction", 1).cast("timestamp_ntz")
+    begun = F.filter("_periods", lambda p: p["valid_from"] < next_day)
+    chosen = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.element_at("_periods", 1))
+    return found.withColumn("_p", chosen).select(
+        "transaction_id", "client_id", "date_transaction", "_p.valid_from", "_p.ville", "_p.segment", "segment_actuel"
+    )
+
+
 def segment_migration(history: DataFrame) -> DataFrame:
     """Moves between segments across consecutive periods of one client number."""
     by_time = Window.partitionBy("client_id").orderBy("valid_from")

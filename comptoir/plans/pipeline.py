@@ -11,7 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from comptoir.functions.codes import parse_id
 from comptoir.plans import cleaning, star
 from comptoir.sources import exports, staging
 
@@ -29,6 +31,15 @@ class Pipeline:
         """Read ``client_export`` and ``transaction_export`` from an export folder."""
         return cls(spark, exports.client_export(spark, folder), exports.transaction_export(spark, folder))
 
+    def without_clients(self, numbers: DataFrame) -> Pipeline:
+        """The same exports without the rows of the client ``numbers`` (``client_id``)."""
+
+        def others(export: DataFrame) -> DataFrame:
+            keyed = export.withColumn("_number", parse_id(F.col("client_id")))
+            return keyed.join(numbers.withColumnRenamed("client_id", "_number"), "_number", "left_anti").select(export.columns)
+
+        return Pipeline(self.spark, others(self.client_export), others(self.transaction_export))
+
     # staging -----------------------------------------------------------------
     @cached_property
     def flagged_clients(self) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.functions.text import trim_spaces
 from comptoir.functions.arith import REPORT_DECIMAL, exact_mean
 from comptoir.functions.dates import parse_iso_date
 from comptoir.functions.money import is_negative_number
@@ -88,3 +91,40 @@ def clean_amount_stats(clean_transactions: DataFrame) -> DataFrame:
 def remaining_orphans(clean_transactions: DataFrame, clean_clients: DataFrame) -> DataFrame:
     """Clean transactions whose client is not a clean client (zero when cleaning is right)."""
     return count_unmatched(clean_transactions, "client_id", clean_clients, "client_id", "orphelines_restantes")
+
+
+def column_profile(table: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Per text column: missing, blank and padded values, distinct values, lengths and the most frequent value.
+
+    All columns are turned to rows and counted by value in one aggregate. NULL is not
+    a value; of equally frequent values the smallest by code point is named.
+    """
+    cells = [F.struct(F.lit(c).alias("colonne"), F.col(c).alias("valeur")) for c in columns]
+    counts = table.select(F.inline(F.array(*cells))).groupBy("colonne", "valeur").agg(F.count("*").alias("n"))
+    value, n = F.col("valeur"), F.col("n")
+    blank = trim_spaces(value) == ""
+    padded = ~blank & (value.startswith(" ") | value.endswith(" "))
+    found = counts.groupBy("colonne").agg(
+        F.sum("n").alias("nb_lignes"),
+        F.sum(F.when(value.isNull(), n)).alias("nb_nuls"),
+        F.sum(F.when(blank, n)).alias("nb_vides"),
+        F.sum(F.when(padded, n)).alias("nb_espaces"),
+        F.count("valeur").alias("nb_distincts"),
+        F.min(F.length("valeur")).alias("longueur_min"),
+        F.max(F.length("valeur")).alias("longueur_max"),
+        F.min(F.when(value.isNotNull(), F.struct((-n).alias("rang"), value.alias("valeur")))).alias("_f"),
+    )
+    listed = table.sparkSession.createDataFrame([(c,) for c in columns], "colonne string")
+
+    def count(column: str):
+        return F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(column)
+
+    return listed.join(found, "colonne", "left").select(
+        F.lit(name).alias("table_name"),
+        "colonne",
+        *map(count, ("nb_lignes", "nb_nuls", "nb_vides", "nb_espaces", "nb_distincts")),
+        "longueur_min",
+        "longueur_max",
+        F.col("_f.valeur").alias("valeur_frequente"),
+        F.coalesce(-F.col("_f.rang"), F.lit(0)).cast("bigint").alias("nb_frequente"),
+    )

@@ -38,6 +38,27 @@ def file_reconciliation(flagged_transactions: DataFrame, classified_transactions
     )
 
 
+# Column names of the counts of rejected client rows, by reason.
+_CLIENT_REASON_COLUMNS = {
+    "invalid_id": "lignes_id_invalide",
+    "superseded": "lignes_remplacees",
+    "missing_value": "lignes_valeur_manquante",
+    "too_long": "lignes_trop_longues",
+    "duplicate_person": "lignes_doublon",
+}
+
+
+def client_file_reconciliation(flagged_clients: DataFrame, classified_clients: DataFrame) -> DataFrame:
+    """Per client file: received rows, and how many were quarantined, rejected for each reason, or became a client."""
+    received = flagged_clients.groupBy("fichier").agg(
+        F.count("*").alias("lignes_recues"), F.count_if(F.col(OFFENDING_COLUMN).isNotNull()).alias("lignes_quarantaine")
+    )
+    reasons = [F.count_if(F.col("motif") == reason).alias(name) for reason, name in _CLIENT_REASON_COLUMNS.items()]
+    outcome = classified_clients.groupBy("fichier").agg(*reasons, F.count_if(F.col("motif").isNull()).alias("lignes_client"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in outcome.columns if c != "fichier"]
+    return received.join(outcome, "fichier", "left").select("fichier", "lignes_recues", "lignes_quarantaine", *counts)
+
+
 def reject_reason_summary(
     flagged_clients: DataFrame,
     classified_clients: DataFrame,

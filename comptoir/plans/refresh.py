@@ -49,6 +49,8 @@ TRANSACTION_REJECTS = "rejected_transactions"
 # Below a warehouse: the folders of its refreshes, and the list of those published.
 REFRESHES = "refreshes"
 PUBLISHED = "published_refreshes"
+# Client numbers that were erased from a warehouse and that its refreshes leave out.
+ERASED = "erased_clients"
 
 
 class StarValidationError(RuntimeError):
@@ -149,6 +151,8 @@ def build_layers(pipeline: Pipeline, wh: Warehouse, validate: bool = True) -> La
     fails, it finds the tables of the refresh before. Returns the new tables.
     """
     spark = pipeline.spark
+    if wh.exists(ERASED):
+        pipeline = pipeline.without_clients(wh.read(ERASED).distinct())
     run = Warehouse(spark, f"{wh.root}/{REFRESHES}/{uuid.uuid4().hex[:12]}")
 
     # Staging and its quarantine of over-long rows.

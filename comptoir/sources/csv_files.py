@@ -9,7 +9,9 @@ as NULL, so files from other writers load as expected.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,41 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multil
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
 
 
+def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of all CSV files of a folder as text, with ``fichier``, the file's name, and ``recu_le``, when it was last written (UTC).
+
+    Each file's own header says where its columns are; columns that aren't asked
+    for are ignored, and a file that lacks one is an error. An empty field is NULL or
+    the empty string. Quoted values may hold line breaks, so a file is read by one task;
+    in files whose lines end in CR LF, such breaks inside values are read as LF.
+    """
+    row = F.monotonically_increasing_id()
+    lines = spark.read.text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start", row.alias("row"))
+    firsts = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "row").alias("header"))
+    files: dict[str, list[str]] = {}
+    for file in firsts.collect():  # one row for each file, as in a listing of the folder
+        files.setdefault(file.header.removeprefix("\ufeff"), []).append(unquote(file.file_path))
+
+    parts = []
+    for header, paths in files.items():
+        names = next(csv.reader([header]))
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{paths[0]} lacks columns {missing}")
+        schema = ", ".join(f"c{k} string" for k in range(len(names)))
+        reader = spark.read.schema(schema).options(**_COMMON).option("multiLine", "true").option("emptyValue", "")
+        rows = reader.csv(paths if len(files) > 1 else folder)
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        written = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+        parts.append(rows.select(*(F.col(f"c{names.index(c)}").alias(c) for c in columns), name.alias("fichier"), written.alias("recu_le")))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns) + ", fichier string, recu_le timestamp_ntz")
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part)
+    return together
+
+
 def write_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Write ``columns`` of ``df`` as UTF-8 CSV with a header, replacing earlier content."""
     out = df.select(*[F.col(c).cast("string").alias(c) for c in columns])

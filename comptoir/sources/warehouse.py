@@ -21,11 +21,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made_here = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
         """A new, empty warehouse below the session's shared folder."""
-        return cls(spark, f"{shared_root(spark)}/comptoir/{label}-{uuid.uuid4().hex[:12]}")
+        wh = cls(spark, f"{shared_root(spark)}/comptoir/{label}-{uuid.uuid4().hex[:12]}")
+        wh._made_here = True
+        return wh
+
+    def discard(self) -> None:
+        """Delete all tables of a warehouse that ``fresh`` made; nothing may read them afterwards."""
+        if not self._made_here:
+            raise ValueError("only a warehouse made by Warehouse.fresh can be discarded")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
