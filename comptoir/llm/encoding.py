@@ -23,6 +23,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,6 +45,14 @@ _LOOK_AHEAD = 8
 _TOGETHER = 256
 _REMEMBERED = 1 << 26
 
+# How a byte-level tokenizer splits text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = regex.compile(_WORDS)
+# Elsewhere, Unicode versions differ on what a letter or number is, and the tokenizer itself splits the text.
+_UNSURE = regex.compile("[^\u0000-\u0557\u0D00-\u208E\u20A0-\uA7CD]")
+# Distinct words whose tokens a Python process remembers before it starts anew.
+_KNOWN_WORDS = 1 << 18
+
 _ROLL = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -132,6 +142,15 @@ class Vocabulary:
         self.lengths = np.array([len(x) for x in self.content], np.int64)
         self.margin = max(_LOOK_AHEAD, *map(len, added.values()), 0)
         self.kind = np.dtype("<u2" if len(self.content) <= 1 << 16 else "<u4")
+        self.added = [x.decode() for x in added.values()]
+        self.known: dict[str, list[int]] = {}
+        # If merges are numbered in their order, the ids are ranks, and a faster encoder gives the same tokens.
+        merges = json.loads(definition)["model"]["merges"]
+        ids = [tokens["".join(x if isinstance(x, list) else x.split(" "))] for x in merges]
+        self.by_rank = None
+        if ids == sorted(ids):
+            ranks = {self.content[k]: k for k in tokens.values() if k not in added}
+            self.by_rank = tiktoken.Encoding("ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def text(self, ids: np.ndarray) -> bytes:
         """The bytes that tokens stand for."""
@@ -139,8 +158,30 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its tokens, and which of them begin a word."""
-        found = self.tokenizer.encode_batch([x.decode() for x in texts], add_special_tokens=False)
-        return [(np.array(x.ids, self.kind), np.diff(np.array(x.word_ids, np.int64), prepend=-1) != 0) for x in found]
+        contents = [x.decode() for x in texts]
+        quick = [self._encode_words(x) for x in contents]
+        left = [x for x, found in zip(contents, quick, strict=True) if found is None]
+        slow = iter(self.tokenizer.encode_batch(left, add_special_tokens=False) if left else ())
+        return [found or self._with_begins(next(slow)) for found in quick]
+
+    def _with_begins(self, found) -> tuple[np.ndarray, np.ndarray]:
+        return np.array(found.ids, self.kind), np.diff(np.array(found.word_ids, np.int64), prepend=-1) != 0
+
+    def _encode_words(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The same, word by word with remembered tokens; None if the tokenizer itself must split the text."""
+        if not self.by_rank or _UNSURE.search(text) or any(x in text for x in self.added):
+            return None
+        if len(self.known) > _KNOWN_WORDS:
+            self.known.clear()
+        ids, places = [], []
+        for word in _WORD.findall(text):
+            if (own := self.known.get(word)) is None:
+                own = self.known[word] = self.by_rank.encode_ordinary(word)
+            places.append(len(ids))
+            ids += own
+        begins = np.zeros(len(ids), bool)
+        begins[places] = True
+        return np.array(ids, self.kind), begins
 
 
 @cache
@@ -256,8 +297,8 @@ def encode_texts(texts: DataFrame, definition: str) -> DataFrame:
     a text become special tokens, as usual.
     """
     settings = json.loads(definition)
-    if settings["normalizer"] or (settings["pre_tokenizer"] or {}).get("type") != "ByteLevel" or settings["pre_tokenizer"]["add_prefix_space"]:
-        raise ValueError("the tokenizer must be byte-level, without a normalizer or an added space")
+    if settings["normalizer"] or (settings["pre_tokenizer"] or {}).get("type") != "ByteLevel" or settings["pre_tokenizer"]["add_prefix_space"] or not settings["pre_tokenizer"]["use_regex"]:
+        raise ValueError("the tokenizer must be byte-level and split words, without a normalizer or an added space")
     keyed = texts.select(text_key(F.col("text")).alias("text_key"), F.col("text").cast("string")).where("text != ''")
     groups = stored(keyed.mapInArrow(_groups, "text_key binary, chunk binary").distinct(), "text-groups")
     busy = {bytes(x.chunk) for x in busy_keys(groups, ["chunk"]).collect()}

@@ -295,7 +295,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             break
         links = stored(links.unionByName(compare(_pairs_with_hubs(mixed, attempt))), "links")
         labels = component_labels(links, "set_id", "other_id")
-        mixed = _mixed_entries(shared, labels)
+        mixed = _mixed_entries(mixed, labels)  # components only ever merge, so no other entry can be mixed now
     links = links.unionByName(compare(_pairs_apart(mixed, percent)))
     labels = component_labels(links, "set_id", "other_id").withColumnRenamed("node", "set_id")
 
