@@ -43,7 +43,7 @@ _REACH = 48
 _LOOK_AHEAD = 8
 # Chunks that are encoded in one call, and the bytes of chunks whose tokens a task remembers before it starts anew.
 _TOGETHER = 256
-_REMEMBERED = 1 << 26
+_REMEMBERED = 1 << 25
 
 # How a byte-level tokenizer splits text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ _WORD = regex.compile(_WORDS)
 # Elsewhere, Unicode versions differ on what a letter or number is, and the tokenizer itself splits the text.
 _UNSURE = regex.compile("[^\u0000-\u0557\u0D00-\u208E\u20A0-\uA7CD]")
 # Distinct words whose tokens a Python process remembers before it starts anew.
-_KNOWN_WORDS = 1 << 18
+_KNOWN_WORDS = 1 << 17
 
 _ROLL = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -143,7 +143,7 @@ class Vocabulary:
         self.margin = max(_LOOK_AHEAD, *map(len, added.values()), 0)
         self.kind = np.dtype("<u2" if len(self.content) <= 1 << 16 else "<u4")
         self.added = [x.decode() for x in added.values()]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         # If merges are numbered in their order, the ids are ranks, and a faster encoder gives the same tokens.
         merges = json.loads(definition)["model"]["merges"]
         ids = [tokens["".join(x if isinstance(x, list) else x.split(" "))] for x in merges]
@@ -173,15 +173,17 @@ class Vocabulary:
             return None
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        ids, places = [], []
-        for word in _WORD.findall(text):
-            if (own := self.known.get(word)) is None:
-                own = self.known[word] = self.by_rank.encode_ordinary(word)
-            places.append(len(ids))
-            ids += own
+        words = _WORD.findall(text)
+        found = list(map(self.known.get, words))
+        if None in found:
+            for word in {word for word, own in zip(words, found, strict=True) if own is None}:
+                self.known[word] = np.array(self.by_rank.encode_ordinary(word), self.kind).tobytes()
+            found = list(map(self.known.get, words))
+        ids = np.frombuffer(b"".join(found), self.kind)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
         begins = np.zeros(len(ids), bool)
-        begins[places] = True
-        return np.array(ids, self.kind), begins
+        begins[np.cumsum(lengths) - lengths] = True
+        return ids, begins
 
 
 @cache
@@ -310,11 +312,11 @@ def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
     """``text_key``, ``ids`` and ``text``, what the tokens stand for, special tokens included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = vocabulary(definition).tokenizer
+        words = vocabulary(definition)
         for batch in batches:
             for start in range(0, batch.num_rows, _TOGETHER):
                 part = batch.slice(start, _TOGETHER)
-                texts = [tokenizer.decode(x.as_py(), skip_special_tokens=False) for x in part.column(1)]
+                texts = [words.text(x.values.to_numpy()).decode("utf-8", "replace") for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["text_key", "ids", "text"])
 
     return encoded.select("text_key", "ids").mapInArrow(run, "text_key binary, ids array<int>, text string")
