@@ -1,20 +1,25 @@
 """Judge web addresses by rules, and where no rule fits by the templates of their host's paths.
 
-The paths of a host form a tree of segments. At each level a segment keeps its
-name if many of the host's pages have it and if its pages are judged otherwise
-than the rest; rare segments (numbers, titles, dates) and segments that don't
-differ are merged into a wildcard. Pages that a rule judges are the labelled
-examples. A template is rejected if, smoothed towards its host and all hosts,
-nearly all of its labelled pages are blocked.
+The paths of a host form a tree of segments. Segments that few of the host's
+pages have at their level (numbers, titles, dates) become a wildcard, which
+makes them one branch. A branch keeps its name in the template if its pages are
+judged otherwise than its siblings', or if only one of the two is judged at all;
+branches that don't differ are merged into a wildcard. Pages that a rule judges
+are the labelled examples. A template is rejected if, smoothed towards its host
+and all hosts, nearly all of its labelled pages are blocked.
+
+All levels of the tree are counted at once, so deep paths need no more steps
+than short ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.operators.lookups import look_up
 from comptoir.sources.warehouse import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,8 +60,10 @@ def judge_urls(
     ``rules`` are pairs like ``("example.org/en/", "allow")``. ``rule`` is the one
     that decided, or NULL. Otherwise the page is blocked if its template's
     smoothed share of blocked pages is at least ``purity``. A segment needs
-    ``least_share`` of its parent's pages to keep its name; ``weight`` is the
-    number of pages that the parent's share counts for in smoothing.
+    ``least_share`` of its host's pages at its level to keep its name; ``weight``
+    is the number of pages that the host's share counts for in smoothing. In the
+    host's share unjudged pages count as not blocked, so a template without any
+    judged page is blocked only if nearly all of its host is.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     names = F.array(*(F.lit(rule) for rule, _ in rules), F.lit(None).cast("string"))
@@ -66,60 +73,82 @@ def judge_urls(
         .withColumn("_rule", F.coalesce(fitting_rule(F.col("host"), F.col("path"), rules), F.lit(len(rules))))
         .withColumn("rule", F.get(names, F.col("_rule")))
         .withColumn("_verdict", F.get(verdicts, F.col("_rule")))
-        .withColumn("_start", F.filter(F.split("path", "/"), lambda x: x != ""))
+        .withColumn("path_key", F.xxhash64("path"))
     )
-    paths = judged.groupBy("host", "_start").agg(
-        F.count("*").alias("n"), F.count("_verdict").alias("labelled"), F.count_if(F.col("_verdict") == BLOCK).alias("blocked")
+    paths = judged.groupBy("host", "path_key").agg(
+        F.first("path").alias("path"),
+        F.count("*").alias("n"),
+        F.count("_verdict").alias("labelled"),
+        F.count_if(F.col("_verdict") == BLOCK).alias("blocked"),
     )
-    paths = stored(paths.withColumn("template", F.lit("")), "paths")
-    level = 0
-    while _may_differ(paths, level):
-        paths = stored(_with_level(paths, level, least_share), "paths")
-        level += 1
-    wildcards = F.repeat(F.lit("/*"), F.greatest(F.size("_start") - level, F.lit(0)))
-    paths = paths.withColumn("template", F.concat("template", wildcards))
-
-    counts = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    labelled, blocked = paths.agg(*(F.coalesce(x, F.lit(0)) for x in counts)).first()
-    everywhere = F.lit((blocked + 1) / (labelled + 2))
-    smoothed = lambda above: (F.col("blocked") + weight * above) / (F.col("labelled") + weight)
-    hosts = paths.groupBy("host").agg(*counts).select("host", smoothed(everywhere).alias("_host_share"))
+    paths = stored(paths, "paths")
+    counted = stored(
+        paths.drop("path").join(path_templates(paths, least_share), ["host", "path_key"], "left").withColumn("template", F.coalesce("template", F.lit(""))),
+        "path-templates",
+    )
+
+    n, blocked = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "blocked"))).first()
+    everywhere = (blocked + 1) / (n + 2)
+    hosts = counted.groupBy("host").agg(((F.sum("blocked") + weight * everywhere) / (F.sum("n") + weight)).alias("_host_share"))
     templates = (
-        paths.groupBy("host", "template").agg(*counts).join(hosts, "host")
-        .select("host", "template", smoothed(F.col("_host_share")).alias("blocked_share"))
+        counted.groupBy("host", "template")
+        .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        .join(hosts, "host")
+        .select("host", "template", ((F.col("blocked") + weight * F.col("_host_share")) / (F.col("labelled") + weight)).alias("blocked_share"))
     )
-    found = stored(paths.join(templates, ["host", "template"]).select("host", "_start", "template", "blocked_share"), "templates")
+    found = look_up(counted.select("host", "path_key", "template"), stored(templates, "templates"), ["host", "template"], spread_by=["path_key"])
     by_template = F.when(F.col("blocked_share") >= purity, BLOCK).otherwise(ALLOW)
-    return judged.join(found, ["host", "_start"], "left").select(
+    return look_up(judged, stored(found, "judged-paths"), ["host", "path_key"], spread_by=["page_id"]).select(
         "page_id", "host", "path", "rule", F.coalesce("_verdict", by_template).alias("verdict"), "template", "blocked_share"
     )
 
 
-def _may_differ(paths: DataFrame, level: int) -> bool:
-    """Whether a template has segments from ``level`` on and labelled pages of both kinds; with one kind, no segment keeps its name."""
-    templates = paths.groupBy("host", "template").agg(
-        F.max(F.size("_start")).alias("depth"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
-    )
-    return not templates.where((F.col("depth") > level) & (F.col("blocked") > 0) & (F.col("blocked") < F.col("labelled"))).isEmpty()
-
-
-def _with_level(paths: DataFrame, level: int, least_share: float) -> DataFrame:
-    """Lengthen each template by the segment at ``level``: its name, or a wildcard."""
-    paths = paths.withColumn("_segment", F.get("_start", F.lit(level)))
-    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
-    branches = paths.groupBy("host", "template", "_segment").agg(*sums)
-    parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")))
-    # Two standard errors between the branch and its siblings, counting one more page of either kind.
-    others_labelled = F.col("all_labelled") - F.col("labelled")
-    share = (F.col("blocked") + 1) / (F.col("labelled") + 2)
-    others = (F.col("all_blocked") - F.col("blocked") + 1) / (others_labelled + 2)
-    error = F.sqrt(share * (1 - share) / (F.col("labelled") + 2) + others * (1 - others) / (others_labelled + 2))
-    own_name = (F.col("n") >= least_share * F.col("all_n")) & (F.abs(share - others) > 2 * error)
-    named = branches.join(parents, ["host", "template"]).select(
-        F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("_segment").alias("_name"), own_name.alias("_own")
+def path_templates(paths: DataFrame, least_share: float) -> DataFrame:
+    """``(host, path_key, template)`` of all paths that have a segment.
+
+    ``paths`` has one row for each path of a host, with its number of pages
+    ``n``, how many of them are ``labelled`` and how many ``blocked``.
+    """
+    counts = ("n", "labelled", "blocked")
+    segments = F.filter(F.split("path", "/"), lambda x: x != "")
+    steps = paths.select("host", "path_key", *counts, F.posexplode(segments).alias("level", "segment"))
+
+    held = steps.groupBy("host", "level", "segment").agg(F.sum("n").alias("n"))
+    levels = held.groupBy("host", "level").agg(F.sum("n").alias("all_n"))
+    frequent = held.join(levels, ["host", "level"]).where(F.col("n") >= least_share * F.col("all_n"))
+    frequent = stored(frequent.select("host", "level", "segment", F.col("segment").alias("name")), "frequent-segments")
+
+    # A branch is known by the combined hashes of its steps from the root, each with its level.
+    upwards = Window.partitionBy("host", "path_key").orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = (
+        look_up(steps, frequent, ["host", "level", "segment"], spread_by=["path_key"])
+        .withColumn("_step", F.xxhash64("level", "name"))
+        .withColumn("branch", F.bit_xor("_step").over(upwards))
+        .withColumn("parent", F.col("branch").bitwiseXOR(F.col("_step")))
     )
-    same = (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template")) & F.col("_segment").eqNullSafe(F.col("_name"))
-    step = F.when(F.col("_segment").isNull(), "").when(F.col("_own"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
-    return paths.join(stored(named, "branches"), same).select(
-        "host", "_start", "n", "labelled", "blocked", F.concat("template", step).alias("template")
+    steps = stored(steps.select("host", "path_key", *counts, "level", "name", "parent", "branch"), "path-steps")
+
+    branches = steps.groupBy("host", "parent", "branch", "name").agg(*(F.sum(c).alias(c) for c in counts))
+    parents = branches.groupBy("host", "parent").agg(*(F.sum(c).alias(f"all_{c}") for c in counts))
+    apart = branches.join(parents, ["host", "parent"]).where(F.col("name").isNotNull() & _differs())
+    named = stored(apart.select("host", "branch", F.lit(True).alias("named")), "named-branches")
+    step = F.when(F.col("named"), F.concat(F.lit("/"), "name")).otherwise("/*")
+    in_order = F.array_sort(F.collect_list(F.struct("level", step.alias("step"))))
+    return (
+        look_up(steps.select("host", "path_key", "level", "name", "branch"), named, ["host", "branch"], spread_by=["path_key"])
+        .groupBy("host", "path_key")
+        .agg(F.array_join(F.transform(in_order, lambda x: x["step"]), "").alias("template"))
     )
+
+
+def _differs() -> Column:
+    """Whether a branch is judged otherwise than its siblings, or only one of the two is judged.
+
+    Shares differ if they are two standard errors apart, counting one more page of either kind.
+    """
+    labelled, blocked = F.col("labelled"), F.col("blocked")
+    others_labelled, others_blocked = F.col("all_labelled") - labelled, F.col("all_blocked") - blocked
+    share, others = (blocked + 1) / (labelled + 2), (others_blocked + 1) / (others_labelled + 2)
+    error = F.sqrt(share * (1 - share) / (labelled + 2) + others * (1 - others) / (others_labelled + 2))
+    one_judged = (labelled == 0) != (others_labelled == 0)
+    return (F.col("all_n") > F.col("n")) & (one_judged | (F.abs(share - others) > 2 * error))

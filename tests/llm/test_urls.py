@@ -1,3 +1,4 @@
+import random
 from urllib.parse import urlsplit
 
 from comptoir.llm.urls import judge_urls
@@ -42,3 +43,69 @@ def test_templates_reach_as_deep_as_the_paths(spark):
     spam, news = got["http://x.com/a/b/c/d/spam/0"], got["http://x.com/a/b/c/d/news/0"]
     assert (spam.rule, spam.verdict, spam.template) == (None, "block", "/*/*/*/*/spam/*")
     assert (news.rule, news.verdict, news.template) == (None, "allow", "/*/*/*/*/news/*")
+
+
+def test_unjudged_branches_are_not_condemned_by_their_siblings(spark):
+    urls = [f"http://x.com/{s}/{k}" for s in ("de", "en") for k in range(100)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.page_id]: r for r in judge_urls(df, [("com/de/", "block")]).collect()}
+    assert {r.verdict for u, r in got.items() if "/de/" in u} == {"block"}
+    assert {(r.rule, r.verdict, r.template) for u, r in got.items() if "/en/" in u} == {(None, "allow", "/en/*")}
+
+
+def plain_templates(paths, least_share):
+    """The template of each path of one host, by nested loops over a dict of path to (labelled, blocked)."""
+    split = {p: [x for x in p.split("/") if x] for p in paths}
+    named = {}
+    for p, parts in split.items():
+        named[p] = []
+        for level, part in enumerate(parts):
+            here = [x[level] for x in split.values() if len(x) > level]
+            named[p].append(part if here.count(part) >= least_share * len(here) else None)
+
+    def sums(chosen):
+        return len(chosen), sum(paths[p][0] for p in chosen), sum(paths[p][1] for p in chosen)
+
+    templates = {}
+    for p, steps in named.items():
+        templates[p] = ""
+        for level, step in enumerate(steps):
+            family = [q for q, x in named.items() if len(x) > level and x[:level] == steps[:level]]
+            _, labelled, blocked = sums([q for q in family if named[q][level] == step])
+            n, others_labelled, others_blocked = sums([q for q in family if named[q][level] != step])
+            a, b = (blocked + 1) / (labelled + 2), (others_blocked + 1) / (others_labelled + 2)
+            error = (a * (1 - a) / (labelled + 2) + b * (1 - b) / (others_labelled + 2)) ** 0.5
+            differs = (labelled == 0) != (others_labelled == 0) or abs(a - b) > 2 * error
+            templates[p] += f"/{step}" if step and n and differs else "/*"
+    return templates
+
+
+def test_same_as_plain_loops(spark):
+    """Random paths, one of them far deeper than the rest; rules judge two branches."""
+    draw = random.Random(5)
+    paths = ["/" + "/".join(draw.choice("abcd") if draw.random() < 0.8 else str(draw.randrange(999)) for _ in range(draw.randrange(5))) for _ in range(300)]
+    paths = sorted({*paths, "/a" * 2000})
+    rules = [("h.net/a/b", "block"), ("h.net/b", "block"), ("h.net/b/c", "allow"), ("h.net/c/1", "allow")]
+
+    def labels(path):
+        fits = [x for x in rules if path.startswith(x[0][5:])]
+        return (1, int(max(fits, key=lambda x: len(x[0]))[1] == "block")) if fits else (0, 0)
+
+    paths_labels = {p: labels(p) for p in paths}
+    expected = plain_templates(paths_labels, 0.05)
+    blocked = sum(b for _, b in paths_labels.values())
+    host_share = (blocked + 10 * (blocked + 1) / (len(paths) + 2)) / (len(paths) + 10)
+    df = spark.createDataFrame([(k, f"http://h.net{p}") for k, p in enumerate(paths)], "page_id long, url string")
+    for r in judge_urls(df, rules).collect():
+        path = paths[r.page_id]
+        same = [paths_labels[p] for p in paths if expected[p] == expected[path]]
+        share = (sum(b for _, b in same) + 10 * host_share) / (sum(a for a, _ in same) + 10)
+        assert r.template == expected[path] and abs(r.blocked_share - share) < 1e-9
+        if r.rule is None:
+            assert r.verdict == ("block" if share >= 0.8 else "allow")
+
+
+def test_repeated_rows_and_clashing_columns(spark):
+    rows = [(1, "http://x.com/a", "p", "t", 3)] * 3 + [(None, None, None, None, None)] * 2
+    df = spark.createDataFrame(rows, "page_id long, url string, path string, template string, n int")
+    assert sorted(str(r.page_id) + r.path for r in judge_urls(df, RULES).collect()) == ["1/a", "1/a", "1/a", "None", "None"]
