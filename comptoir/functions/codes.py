@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comptoir.functions.text import trim_spaces
+from comptoir.functions.text import lower_each, trim_spaces
 from comptoir.schemas import FEMALE_SPELLINGS, MALE_SPELLINGS
 
 _DIGITS = r"^[0-9]+\z"
@@ -27,4 +27,4 @@ def standardize_gender(raw: Column) -> Column:
 
 def validate_email(raw: Column) -> Column:
     """Lower-cased, space-trimmed e-mail when it has an '@' followed later by a '.'; else NULL."""
-    return F.when(raw.like("%@%.%"), F.lower(trim_spaces(raw)))
+    return F.when(raw.like("%@%.%"), lower_each(trim_spaces(raw)))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A maximal run of letters and decimal digits, or a run of anything else.
 _WORD_OR_GAP = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
 _STARTS_WITH_WORD = r"^[\p{L}\p{Nd}]"
+# Greek small letters with iota subscript have a capital of one character, though ``upper`` writes two.
+_IOTA_SMALL = "".join(chr(start + k) for start in (0x1F80, 0x1F90, 0x1FA0) for k in range(8)) + "ᾳῃῳ"
+_IOTA_CAPITAL = "".join(chr(start + k) for start in (0x1F88, 0x1F98, 0x1FA8) for k in range(8)) + "ᾼῌῼ"
 
 
 def trim_spaces(col: Column) -> Column:
@@ -15,6 +18,17 @@ def trim_spaces(col: Column) -> Column:
     return F.trim(col, F.lit(" "))
 
 
+def lower_each(col: Column) -> Column:
+    """Lower-case character by character: a text keeps its length, and its letters don't depend on those around them."""
+    return F.lower(F.translate(col, "İΣ", "iσ"))
+
+
+def upper_one(character: Column) -> Column:
+    """Upper-case one character; one without a capital of a single character, like ``ß``, stays."""
+    capital = F.upper(character)
+    return F.when(F.length(capital) == 1, capital).otherwise(F.translate(character, _IOTA_SMALL, _IOTA_CAPITAL))
+
+
 def title_case(col: Column) -> Column:
     """Upper-case the first character of every letter/digit run, lower-case the rest.
 
@@ -27,7 +41,7 @@ def title_case(col: Column) -> Column:
         pieces,
         lambda p: F.when(
             p.rlike(_STARTS_WITH_WORD),
-            F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
+            F.concat(upper_one(F.substring(p, 1, 1)), lower_each(F.substring(p, 2, 1 << 30))),
         ).otherwise(p),
     )
     return F.when(col.isNotNull(), F.array_join(cased, ""))

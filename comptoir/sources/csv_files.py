@@ -4,7 +4,8 @@ Both directions keep values byte for byte: spaces are not trimmed, doubled
 quotes are the escape, and NULL is told apart from the empty string. NULL is
 written as the unquoted marker ``\\N`` (PostgreSQL's COPY convention) and the
 empty string as a quoted empty field; a field that is simply empty also reads
-as NULL, so files from other writers load as expected.
+as NULL, so files from other writers load as expected. A value that reads like
+the marker itself is written with one more backslash, which reading takes off.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multil
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    return df.select(*[F.regexp_replace(F.col(f"`{c}`"), r"^\\(\\+N)\z", "$1").alias(c) for c in columns])
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +80,7 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Write ``columns`` of ``df`` as UTF-8 CSV with a header, replacing earlier content."""
-    out = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    out = df.select(*[F.regexp_replace(F.col(c).cast("string"), r"^(\\+N)\z", r"\\$1").alias(c) for c in columns])
     (
         out.write.mode("overwrite")
         .options(**_COMMON)

@@ -77,3 +77,9 @@ def test_percentage(spark):
     df = spark.createDataFrame([(1, 3), (2, 3), (1, 8), (0, 5), (-1, 8)], "a long, b long")
     got = [r[0] for r in df.select(percentage(F.col("a"), F.col("b"))).collect()]
     assert got == [Decimal("33.33"), Decimal("66.67"), Decimal("12.50"), Decimal("0.00"), Decimal("-12.50")]
+
+
+def test_letters_change_case_one_by_one(spark):
+    """A final sigma, a sharp s, a dotted capital I and an iota subscript have other rules for whole words."""
+    assert one_column(spark, ["ΟΔΟΣ", "ßa", "aİX", "ᾳΒ", "ﬁN"], name_case) == ["Οδοσ", "ßa", "Aix", "ᾼβ", "ﬁn"]
+    assert one_column(spark, [" İΣ@X.GR", "Σ@x"], validate_email) == ["iσ@x.gr", None]

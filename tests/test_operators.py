@@ -93,3 +93,10 @@ def test_count_unmatched_counts_rows_of_missing_and_null_keys(spark):
     table = spark.createDataFrame([(1,), (1,), (None,), (2,)], "id long")
     assert count_unmatched(rows, "k", table, "id", "n").collect() == [(3,)]
     assert count_unmatched(rows.limit(0), "k", table, "id", "n").collect() == [(0,)]
+
+
+def test_csv_keeps_values_that_read_like_its_null_marker(spark, tmp_path):
+    values = ["\\N", "\\\\N", "\\N\n", "\\", "N", "", None, 'a"\\N"', " \\N"]
+    path = str(tmp_path / "values")
+    write_csv(spark.createDataFrame(list(enumerate(values)), "k int, v string"), path, ["k", "v"])
+    assert {int(r.k): r.v for r in read_csv_text(spark, path, ["k", "v"], multiline=True).collect()} == dict(enumerate(values))
