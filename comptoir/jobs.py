@@ -10,6 +10,7 @@ lazy DataFrame for the caller to collect or write.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from comptoir.plans import (
     analytics,
     cleaning,
     erasure,
+    forecast,
     history,
     identity,
     incremental,
@@ -49,6 +51,8 @@ from comptoir.schemas import (
 from comptoir.sources import csv_files, exports, staging
 from comptoir.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline.from_folder(spark, source_dir)
@@ -523,6 +527,22 @@ def daily_calendar_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.daily_calendar_totals(p.fact_rows, p.dim_date)
 
 
+def branch_volume_forecast(
+    spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 10, 1), end: dt.date = star.CALENDAR_END
+) -> DataFrame:
+    """Expected transactions per branch and day from ``start`` to ``end``, to plan staff and cash, from the days before.
+
+    Stores the forecast and, beside it, its errors and those of a naive forecast, and logs the errors.
+    """
+    p = _pipeline(spark, source_dir)
+    wh = Warehouse.fresh(spark, "forecast")
+    volumes = wh.write("volumes", forecast.daily_volumes(p.fact_rows))
+    expected = wh.write("prevision", forecast.forecast_volumes(volumes, p.dim_date, start, end))
+    errors = wh.write("erreurs", forecast.forecast_errors(expected, volumes, start, (start - star.CALENDAR_START).days))
+    _log.info("Forecast errors: %s", errors.first().asDict())
+    return expected
+
+
 def branch_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every registered branch with volume, amount, distinct clients and failure rate."""
     p = _pipeline(spark, source_dir)
