@@ -32,7 +32,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.llm.blocks import bucket_count, deal, gathered, with_keys
@@ -408,21 +408,39 @@ def _pairs_with_hubs(mixed: DataFrame, attempt: int) -> DataFrame:
 def _pairs_apart(placed: DataFrame, percent: int) -> DataFrame:
     """The pairs of sets that share an entry, may be similar by their sizes and reach, and are in different components so far.
 
-    Sets are dealt to bands by size, and each looks only into the bands of smaller
-    sets that it can reach. Texts of one template that differ too much reach none, so
-    they form no pairs, however many there are.
+    In each entry, the sets outside its largest component look for partners, so that
+    no pairs within a large group are formed. Sets are dealt to bands by size, and each
+    looks only into the bands that it can reach. Texts of one template that differ too
+    much reach none, so they form no pairs, however many there are.
+
+    Near copies share long runs of entries. A pair is formed only where a run begins:
+    if both sets have the same entry before this one, they have met there, where both
+    reach at least as far.
     """
 
     def band(size: Column) -> Column:
         return F.floor(F.log(size) / F.lit(_BAND))
 
-    least, most = F.ceil(F.col("size") * percent / 100), F.least("size", "reach")
-    asking = placed.where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(most))))
-    other = placed.select("entry", band(F.col("size")).alias("band"), *(F.col(c).alias(f"other_{c}") for c in ("component", "size", "reach")), F.col("set_id").alias("other_id"))
+    in_order = Window.partitionBy("set_id").orderBy(F.desc("reach"), "entry")
+    placed = stored(placed.withColumn("before", F.lag("entry").over(in_order)), "runs")
+    parts = placed.groupBy("entry", "component").agg(F.count("*").alias("n"))
+    largest = stored(parts.groupBy("entry").agg(F.max(F.struct("n", "component")).alias("largest")), "largest-parts")
+    outside = F.col("component") != F.col("largest.component")
+    placed = placed.join(largest, "entry").select(*placed.columns, outside.alias("asks"))
+
+    least, most = F.ceil(F.col("size") * percent / 100), F.least(F.floor(F.col("size") * 100 / percent), "reach")
+    asking = placed.where(F.col("asks") & (most >= least)).withColumn("band", F.explode(F.sequence(band(least), band(most))))
+    other = placed.select(
+        "entry",
+        band(F.col("size")).alias("band"),
+        F.col("set_id").alias("other_id"),
+        *(F.col(c).alias(f"other_{c}") for c in ("component", "size", "reach", "before", "asks")),
+    )
     fits = (
         (F.col("other_size") <= F.col("reach"))
         & (F.col("size") <= F.col("other_reach"))
-        & (F.struct("other_size", "other_id") < F.struct("size", "set_id"))
         & (F.col("component") != F.col("other_component"))
+        & (~F.col("other_asks") | (F.col("other_id") < F.col("set_id")))
+        & F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
     )
     return asking.join(other, ["entry", "band"]).where(fits).select("set_id", "size", "other_id", "other_size")
