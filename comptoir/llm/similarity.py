@@ -332,7 +332,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
     """The pairs (``set_id``, ``other_id``) that the exact comparison confirms."""
     close = (F.col("size") * 100 >= F.col("other_size") * percent) & (F.col("other_size") * 100 >= F.col("size") * percent)
     pairs = stored(pairs.where(close).distinct(), "pairs")
-    profiles = sets.select("set_id", "profile")
+    # Few sets are in a pair, and only their profiles are worth a shuffle.
+    profiles = with_keys(sets.select("set_id", "profile"), stored(_members(pairs), "members"))
     at_most = F.aggregate(
         F.zip_with("profile", "other_profile", lambda a, b: F.least(a, b).cast("long")),
         F.lit(0).cast("long"),
@@ -346,7 +347,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
         "close-pairs",
     )
 
-    wanted = pairs.select("set_id").union(pairs.select("other_id")).distinct()
+    wanted = _members(pairs)
     # The key stands for a NULL id as well.
     key = F.xxhash64("doc_id").alias("key")
     keys = stored(sets.join(wanted, "set_id", "left_semi").select(key).distinct(), "wanted")
@@ -366,6 +367,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
     )
 
 
+def _members(pairs: DataFrame) -> DataFrame:
+    """Each set that is in a pair, once."""
+    return pairs.select("set_id").union(pairs.select("other_id")).distinct()
+
+
 def _share(common: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether ``common`` tokens are the wanted share of the tokens of two sets together."""
     return 100 * common >= percent * (size + other_size - common)
