@@ -670,6 +670,25 @@ def incremental_fact_changes(
     return loader.changes().select(execution.alias("execution"), "transaction_id", "changement")
 
 
+def branch_dimension_history(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1), year: int = 2025, month: int = 3
+) -> DataFrame:
+    """The stored branches, each with the run that added it.
+
+    Run 1 loads the files complete by ``cutoff``, run 2 backfills one month from the
+    whole exports, and run 3 loads the remaining files.
+    """
+    clients, txns = exports.client_export(spark, source_dir), exports.transaction_export(spark, source_dir)
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "incremental"))
+    loader.run(clients, txns, cutoff, complete=True)
+    backfill = loader.backfill_month(_pipeline(spark, source_dir).classified_transactions, year, month)
+    loader.run(clients, txns)
+    run = F.when(F.col("version") < backfill, 1).when(F.col("version") == backfill, 2).otherwise(3)
+    return loader.branches().select(
+        "agence_id", "nom_agence", "ville", "region", run.alias("execution"), "type_execution"
+    )
+
+
 def client_erasure(spark: SparkSession, source_dir: str, numbers: Sequence[int] = (1, 10)) -> DataFrame:
     """Refresh a warehouse, erase the persons behind client ``numbers`` from all its tables, and count the rows per table."""
     wh = Warehouse.fresh(spark)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comptoir import jobs
-from comptoir.plans import cleaning, incremental, refresh
+from comptoir.plans import cleaning, incremental, refresh, star
 from comptoir.plans.pipeline import Pipeline
 from comptoir.sources import exports
 from comptoir.sources.warehouse import Warehouse
@@ -77,3 +77,38 @@ def test_backfill_replaces_only_its_month(spark, sf_small):
     after = rows(wh.read("fact_transactions").where(~((F.col("annee") == 2024) & (F.col("mois") == 3))), ["transaction_id", "agence_id", "montant"])
     assert before == after
     assert rows(month, FACT_COLUMNS_BUT_BRANCH) == expected
+
+
+def test_each_branch_keeps_the_run_that_added_it(spark, sf_small):
+    history = jobs.branch_dimension_history(spark, sf_small).collect()
+    p = Pipeline.from_folder(spark, sf_small)
+    key = lambda r: (r.nom_agence, r.ville, r.region)
+    everything = {key(r) for r in star.distinct_branches(cleaning.clean_transactions(p.classified_transactions)).collect()}
+    assert len({key(r) for r in history}) == len({r.agence_id for r in history}) == len(history)
+    assert everything <= {key(r) for r in history}
+
+    # What the first run knew, found by a pipeline over its files alone.
+    def early(export):
+        files = export.groupBy("fichier").agg(F.max("recu_le").alias("last")).where("last < '2025-01-01'")
+        return export.join(files, "fichier", "left_semi")
+
+    first = Pipeline(spark, early(exports.client_export(spark, sf_small)), early(exports.transaction_export(spark, sf_small)))
+    known = {key(r) for r in star.distinct_branches(cleaning.clean_transactions(first.classified_transactions)).collect()}
+    march = cleaning.clean_transactions(p.classified_transactions).where("date_transaction BETWEEN '2025-03-01' AND '2025-03-31'")
+    filled = {key(r) for r in star.distinct_branches(march).collect()} - known
+    for r in history:
+        expected = (1, "increment") if key(r) in known else (2, "rattrapage") if key(r) in filled else (3, "increment")
+        assert (r.execution, r.type_execution) == expected
+
+
+def test_a_loaded_warehouse_takes_a_backfill_before_and_after_its_first_files(spark, sf_small, full):
+    p = Pipeline.from_folder(spark, sf_small)
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "inc"))
+    loader.backfill_month(p.classified_transactions, 2024, 12)
+    december = full.fact.where("date_id BETWEEN 336 AND 366")
+    assert rows(loader.fact(), FACT_COLUMNS_BUT_BRANCH) == rows(december, FACT_COLUMNS_BUT_BRANCH)
+    loader.run(p.client_export, p.transaction_export)
+    assert rows(loader.fact(), FACT_COLUMNS_BUT_BRANCH) == rows(full.fact, FACT_COLUMNS_BUT_BRANCH)
+    loader.backfill_month(p.classified_transactions.where("false"), 2024, 12)
+    others = full.fact.where("date_id NOT BETWEEN 336 AND 366")
+    assert rows(loader.fact(), FACT_COLUMNS_BUT_BRANCH) == rows(others, FACT_COLUMNS_BUT_BRANCH)
