@@ -112,3 +112,25 @@ def test_a_loaded_warehouse_takes_a_backfill_before_and_after_its_first_files(sp
     loader.backfill_month(p.classified_transactions.where("false"), 2024, 12)
     others = full.fact.where("date_id NOT BETWEEN 336 AND 366")
     assert rows(loader.fact(), FACT_COLUMNS_BUT_BRANCH) == rows(others, FACT_COLUMNS_BUT_BRANCH)
+
+
+def test_client_files_are_applied_without_transactions(spark, sf_small, full, tmp_path):
+    exports.client_export(spark, sf_small).write.parquet(str(tmp_path / "client_export.parquet"))
+    clients = jobs.client_upsert(spark, str(tmp_path))
+    assert rows(clients, full.dim_client.columns) == rows(full.dim_client, full.dim_client.columns)
+
+
+def test_a_run_writes_only_what_its_files_change(spark, sf_small, full):
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "inc"))
+    p = Pipeline.from_folder(spark, sf_small)
+    loader.run(p.client_export, p.transaction_export.where("false"))
+    loader.run(p.client_export, p.transaction_export, commit=False)  # stops before its end
+    loader.backfill_month(p.classified_transactions, 2024, 12)
+    assert loader.rejected().isEmpty()  # the stopped run counts for nothing
+    loader.run(p.client_export, p.transaction_export)
+    assert not loader.wh.exists("client_state/v=2") and not loader.wh.exists("client_state/v=3")
+    assert loader.rejected().count() == cleaning.rejected_transactions(full.classified_transactions).count()
+    assert rows(loader.fact(), FACT_COLUMNS_BUT_BRANCH) == rows(full.fact, FACT_COLUMNS_BUT_BRANCH)
+    latest = loader.wh.read("transaction_state/v=3").where("derniere")
+    plan = cleaning.clean_transactions(cleaning.cleaned_again(latest))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
