@@ -15,6 +15,17 @@ def test_mismatches_become_slots_optional_and_repeated_groups():
     assert Group.unpacked(wrapper.packed()).packed() == wrapper.packed()
 
 
+def test_long_lists_are_aligned_like_short_ones():
+    """Two made-up pages share all groups but the first of one and the last of the other."""
+    for shared, own in ((5, 2), (600, 100)):
+        wrapper, other = Group("page"), Group("page")
+        wrapper.children = [Group(f"div n{k}") for k in range(shared + own)]
+        other.children = [Group(f"div n{k}") for k in range(own, shared + 2 * own)]
+        merge(wrapper, other)
+        assert [x.name for x in wrapper.children] == [f"div n{k}" for k in range(shared + 2 * own)]
+        assert [x.optional for x in wrapper.children] == [True] * own + [False] * shared + [True] * own
+
+
 def test_given_pages_match_their_article_element(spark, sf_mid):
     """The given pages hold their text in the blocks of one article element."""
     pages = spark.read.parquet(os.path.join(sf_mid, "pages.parquet"))
