@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm import contamination, language, mixture, passages, similarity
-from comptoir.llm.blocks import with_keys
+from comptoir.operators.lookups import with_keys
 from comptoir.sources.warehouse import stored
 
 
