@@ -134,3 +134,50 @@ def test_a_run_writes_only_what_its_files_change(spark, sf_small, full):
     latest = loader.wh.read("transaction_state/v=3").where("derniere")
     plan = cleaning.clean_transactions(cleaning.cleaned_again(latest))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def made_up_transactions(spark, rows):
+    """Transactions made up for the test: (id, client, date, amount, file, arrival)."""
+    texts = "transaction_id string, client_id string, date_transaction string, montant string, fichier string, recu_le string"
+    others = {"nom_agence": "Nord", "ville_agence": "Nord", "region_agence": "Nord", "type_transaction": "Virement", "canal": "Mobile", "statut": "Effectuee", "frais": "0"}
+    found = spark.createDataFrame(rows, texts).withColumns({k: F.lit(v) for k, v in others.items()})
+    return found.withColumn("recu_le", F.col("recu_le").cast("timestamp_ntz"))
+
+
+def made_up_clients(spark, numbers, file):
+    """Clients made up for the test, all received on one day."""
+    columns = ("nom", "prenom", "date_naissance", "genre", "email", "telephone", "ville", "segment")
+    found = spark.createDataFrame([(str(n), f"Nom{'abc'[n]}") for n in numbers], "client_id string, nom string")
+    found = found.withColumns({c: F.lit("1990-01-01" if c == "date_naissance" else "x") for c in columns[1:]})
+    return found.withColumns({"fichier": F.lit(file), "recu_le": F.lit("2024-01-01").cast("timestamp_ntz")})
+
+
+def test_a_run_classifies_only_rows_that_its_files_affect(spark):
+    first = made_up_transactions(spark, [(str(k), str(k % 3), "2024-03-05", "5.00", "a", "2024-03-06") for k in range(30)])
+    again = [("0", "0", "2024-03-05", "6.00", "b", "2024-03-07"), ("3", "0", "2024-03-05", "7.00", "b", "2024-03-01"), ("40", "1", "2024-03-05", "8.00", "b", "2024-03-07")]
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "inc"))
+    loader.apply(made_up_clients(spark, [0, 1], "c"), first)
+    state = loader.wh.read("transaction_state/v=1")
+    affected, others = incremental.affected_rows(state, made_up_transactions(spark, again), None)
+    assert {r.transaction_id for r in affected.collect()} == {"0", "3"} and others.count() == 28
+    loader.apply(None, made_up_transactions(spark, again))
+    amounts = {r.transaction_id: str(r.montant) for r in loader.fact().collect()}
+    assert amounts == {k: "5.00" for k in range(30) if k % 3 < 2} | {0: "6.00", 40: "8.00"}
+    loader.apply(made_up_clients(spark, [2], "d"), None)
+    assert {r.transaction_id for r in loader.fact().collect()} == {*range(30), 40}
+
+
+def test_a_month_is_decided_by_the_versions_of_its_transactions(spark):
+    rows = [
+        ("1", "0", "2024-03-05", "1.00", "a", "2024-03-06"),
+        ("2", "0", "2024-03-05", "1.00", "a", "2024-03-06"), ("2", "0", "2024-04-05", "1.00", "b", "2024-04-06"),
+        ("3", "0", "2024-02-05", "1.00", "a", "2024-02-06"), ("3", "0", "2024-03-31", "1.00", "b", "2024-04-06"),
+        ("4", "0", "2024-03-05", "1.00", "a", "2024-03-06"), ("4", "0", "no date", "1.00", "b", "2024-04-06"),
+        ("5", "0", "2024-04-01", "1.00", "a", "2024-04-06"), ("none", "0", "2024-03-05", "1.00", "a", "2024-03-06"),
+    ]
+    p = Pipeline(spark, made_up_clients(spark, [0], "c"), made_up_transactions(spark, rows))
+    kept = cleaning.rows_for_month(p.staged_transactions, 2024, 3)
+    assert sorted(r.transaction_id for r in kept.collect()) == ["1", "2", "2", "3", "3", "4", "4", "none"]
+    loader = incremental.IncrementalLoader(Warehouse.fresh(spark, "inc"))
+    loader.backfill_month(p.transactions_of_month(2024, 3), 2024, 3)
+    assert {r.transaction_id for r in loader.fact().collect()} == {1, 3}
