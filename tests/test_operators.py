@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from comptoir.operators.components import connected_components
-from comptoir.operators.lookups import count_unmatched, look_up
+from comptoir.operators.lookups import count_unmatched, look_up, mark_keys
 from comptoir.operators.numbering import number_rows
 from comptoir.operators.sampling import stratified_sample
 from comptoir.sources.csv_files import read_csv_text, write_csv
@@ -100,3 +100,13 @@ def test_csv_keeps_values_that_read_like_its_null_marker(spark, tmp_path):
     path = str(tmp_path / "values")
     write_csv(spark.createDataFrame(list(enumerate(values)), "k int, v string"), path, ["k", "v"])
     assert {int(r.k): r.v for r in read_csv_text(spark, path, ["k", "v"], multiline=True).collect()} == dict(enumerate(values))
+
+
+def test_mark_keys_keeps_every_row_and_finds_every_key(spark):
+    rows = spark.range(20_000).selectExpr("IF(id = 7, NULL, id) AS k", "id AS v")
+    for keys in (spark.range(0, 20_000, 50), spark.range(0)):
+        wanted = {x.id for x in keys.collect()}
+        got = mark_keys(rows, "k", keys, "found").collect()
+        assert sorted(x.v for x in got) == list(range(20_000))
+        found = {x.k for x in got if x.found}
+        assert wanted <= found and len(found) <= len(wanted) + 200
